@@ -10,7 +10,7 @@ from tillbank.config import LOCAL_DATE_FORMAT, LOCAL_TIMESTAMP_FORMAT
 
 def local_date(text: Column, fmt: str = LOCAL_DATE_FORMAT) -> Column:
     """Read 'd/M/yyyy'; anything that is not a real date gives null."""
-    return F.try_to_date(text, F.lit(fmt))
+    return F.try_to_date(text, fmt)
 
 
 def local_timestamp(text: Column, fmt: str = LOCAL_TIMESTAMP_FORMAT) -> Column:
