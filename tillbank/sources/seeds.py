@@ -43,3 +43,32 @@ def scan_seed_json(seeds: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Fields compared when deciding whether a seed row is already present, per table.
+COMPARED_FIELDS = {
+    "type": ["type_id"],
+    "finisher_pattern": ["type_id", "pattern", "payment_interval"],
+    "statement_entry_pattern": ["type_id", "pattern", "value_pattern"],
+    "rate": ["type_id", "start_time"],
+}
+_ALWAYS_COMPARED = {"type", "rate"}
+
+
+def seed_rows_with_supplied(seeds: DataFrame) -> DataFrame:
+    """scan_seed_json rows plus ``supplied``: the compared fields the row object actually has."""
+    maps = T.StructType([T.StructField(n, T.ArrayType(T.MapType(T.StringType(), T.StringType()))) for n in SEED_TABLES])
+    doc = seeds.select("path", F.from_json("content", maps).alias("m"))
+    parts = []
+    for name in SEED_TABLES:
+        keys = doc.select("path", F.posexplode(F.coalesce(F.col(f"m.{name}"), F.array().cast("array<map<string,string>>"))).alias("position", "r"))
+        fields = COMPARED_FIELDS[name]
+        if name in _ALWAYS_COMPARED:
+            supplied = F.array(*[F.lit(f) for f in fields])
+        else:
+            supplied = F.filter(F.array(*[F.lit(f) for f in fields]), lambda f: F.array_contains(F.map_keys("r"), f))
+        parts.append(keys.select("path", F.lit(name).alias("table_name"), F.col("position").cast("int"), supplied.alias("supplied")))
+    sup = parts[0]
+    for p in parts[1:]:
+        sup = sup.unionByName(p)
+    return scan_seed_json(seeds).join(sup, ["path", "table_name", "position"])
