@@ -211,7 +211,7 @@ def load_statements(spark: SparkSession, data_dir: str, store: Store | None = No
     """Load every bank file into a store: bank days and classified entries, malformed files rejected."""
     t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "load-statements")
-    return L.load_statements(t.bank_file, t.entry_rule, store, stored_days)
+    return L.load_statements(t.bank_file, t.entry_rule, store, stored_days).select(*L.BANK_ROW_COLUMNS)
 
 
 def reconcile_store(store: Store, types: DataFrame, start_date=None, end_date=None, verified_on=None) -> DataFrame:
@@ -219,7 +219,7 @@ def reconcile_store(store: Store, types: DataFrame, start_date=None, end_date=No
     verified_on = verified_on or dt.datetime.now().replace(microsecond=0)
     settled = store.read("report_row").select(F.col("tender_id").alias("id"), "type_id", "payment_date", "payment_value", "value")
     entries = store.read("bank_row").select(F.col("entry_id").alias("id"), "statement_id", "type_id", "value")
-    days = store.read("bank_day")
+    days = L.stored_days(store)
     result = R.reconcile(settled, entries, days, types, start_date, end_date)
     return _store_reconciliation(store, result, verified_on)
 

@@ -132,9 +132,12 @@ def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holi
 
 # -- loads ------------------------------------------------------------------------------
 
-def _unlogged(files: DataFrame, store: Store, kind: str) -> DataFrame:
+def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame:
+    """Files neither logged nor already holding rows (a batch that died before its log entry)."""
     log = store.read(FILE_LOG, _log_schema()).where(F.col("kind") == kind).select("path")
-    return files.join(log, "path", "left_anti")
+    if store.exists(rows_table):
+        log = log.unionByName(store.read(rows_table).select("path"))
+    return files.join(log.distinct(), "path", "left_anti")
 
 
 def _log_schema():
@@ -147,27 +150,25 @@ BANK_ROW_COLUMNS = ["path", "line_no", "date", "name", "value", "type_id"]
 
 
 def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
-    """Load new report files into the store; returns every loaded report row of the store."""
-    new = _unlogged(files, store, "report")
+    """Load new report files into the store; returns every loaded report row of the store.
+
+    A batch is written as one append of ``report_row`` (shift and tender
+    fields together, with their keys); the shift and tender tables are its
+    projections. The file log is written afterwards, so a replayed batch finds
+    its files done by path and adds nothing.
+    """
+    new = _unlogged(files, store, "report", "report_row")
     lines = report_lines(new)
     rows = typed_report_rows(lines)
-    stored_starts = store.read("shift_report").select("start_time") if store.exists("shift_report") else None
+    stored_starts = store.read("report_row").select("start_time") if store.exists("report_row") else None
     repeats = repeated_start_files(rows, stored_starts)
     accepted = rows.join(repeats, "path", "left_anti")
     settled = settle_report_rows(accepted, rules, rates, holidays).withColumns({
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
     })
-    settled = store.append("report_row", settled.select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id"))
-    batch = settled.join(new.select("path"), "path", "left_semi")
-    shifts = batch.select(F.col("shift_id").alias("id"), "shift", "employee", "start_time", "end_time").distinct()
-    tenders = batch.select(
-        F.col("tender_id").alias("id"), F.col("shift_id").alias("report_id"), "type_id",
-        F.lit(None).cast("long").alias("verification_id"), "name", "value", "payment_date", "payment_value",
-    )
-    store.append("shift_report", shifts)
-    store.append("tender_total", tenders)
-    counts = batch.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    written = store.append("report_row", settled.select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id"))
+    counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = file_verdicts(lines).where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = repeats.select("path", F.lit("duplicate").alias("status"), F.lit("repeats the start time of an earlier shift").alias("reason"))
     log = (
@@ -178,9 +179,31 @@ def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays:
                 "reason", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
     )
     store.append(FILE_LOG, log)
-    return store.read("report_row").select(*REPORT_ROW_COLUMNS)
+    return store.read("report_row")
+
+
+def stored_shifts(store: Store) -> DataFrame:
+    """The shift table of a store: one row per loaded shift."""
+    return store.read("report_row").select(
+        F.col("shift_id").alias("id"), "shift", "employee", "start_time", "end_time").distinct()
 
 
+def stored_tenders(store: Store) -> DataFrame:
+    """The settled tender table of a store."""
+    return store.read("report_row").select(
+        F.col("tender_id").alias("id"), F.col("shift_id").alias("report_id"), "type_id",
+        F.lit(None).cast("long").alias("verification_id"), "name", "value", "payment_date", "payment_value")
+
+
+def stored_days(store: Store) -> DataFrame:
+    """The bank-day table of a store."""
+    return store.read("bank_row").select(F.col("statement_id").alias("id"), "date").distinct()
+
+
+def stored_entries(store: Store) -> DataFrame:
+    """The classified entry table of a store."""
+    return store.read("bank_row").select(
+        F.col("entry_id").alias("id"), "statement_id", "type_id", F.lit(None).cast("long").alias("verification_id"), "name", "value")
 
 
 def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_days: DataFrame | None = None) -> DataFrame:
@@ -190,7 +213,7 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
     its dates is rejected whole. Days this loader stored itself are shared by
     later files, so loading in batches equals loading everything at once.
     """
-    new = _unlogged(files, store, "bank")
+    new = _unlogged(files, store, "bank", "bank_row")
     parsed = parse_statements(new)
     rows = typed_statement_rows(parsed)
     if stored_days is not None:
@@ -198,19 +221,21 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
     else:
         clash = rows.sparkSession.createDataFrame([], "path string")
     accepted = rows.join(clash, "path", "left_anti")
+    if store.exists("bank_row"):
+        # Identical lines already stored count first, so keys stay distinct across batches.
+        seen = store.read("bank_row").groupBy("date", "name", "value").agg(F.max("occurrence").alias("_seen"))
+    else:
+        seen = None
     numbered = number_identical(accepted, ["date", "name", "value"])
+    if seen is not None:
+        numbered = numbered.join(seen, ["date", "name", "value"], "left").withColumn(
+            "occurrence", F.col("occurrence") + F.coalesce("_seen", F.lit(0))).drop("_seen")
     classified = classify_entries(numbered, rules).withColumns({
         "statement_id": day_key(F.col("date")),
         "entry_id": entry_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")),
     })
     written = store.append("bank_row", classified.select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id"))
-    batch = written.join(new.select("path"), "path", "left_semi")
-    days = batch.select(F.col("statement_id").alias("id"), "date").distinct()
-    store.append("bank_day", days)
-    store.append("bank_entry", batch.select(
-        F.col("entry_id").alias("id"), "statement_id", "type_id", F.lit(None).cast("long").alias("verification_id"), "name", "value"
-    ))
-    counts = batch.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = parsed.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = clash.select("path", F.lit("duplicate").alias("status"), F.lit("holds a day already stored").alias("reason"))
     log = (
@@ -221,4 +246,4 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
                 "reason", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
     )
     store.append(FILE_LOG, log)
-    return store.read("bank_row").select(*BANK_ROW_COLUMNS)
+    return store.read("bank_row")
