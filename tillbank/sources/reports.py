@@ -34,7 +34,9 @@ from tillbank.functions.amounts import amounts_to_cents
 from tillbank.functions.timestamps import local_timestamp
 from tillbank.sources.files import decode_files
 
-EMPTY = F.array().cast("array<string>")
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def body_pieces(text: Column) -> Column:
@@ -42,13 +44,13 @@ def body_pieces(text: Column) -> Column:
     pieces = F.split(text, "\n", -1)
     cut = REPORT_BANNER_LINES + REPORT_FOOTER_PIECES
     n = F.size(pieces)
-    return F.when(n > cut, F.slice(pieces, REPORT_BANNER_LINES + 1, n - cut)).otherwise(EMPTY)
+    return F.when(n > cut, F.slice(pieces, REPORT_BANNER_LINES + 1, n - cut)).otherwise(_empty())
 
 
 def kept_fields(raw: Column) -> Column:
     """Fields of a line without its trailing ones; five fields or fewer give an empty list."""
     n = F.size(raw)
-    return F.when(n > REPORT_TRAILING_FIELDS, F.slice(raw, 1, n - REPORT_TRAILING_FIELDS)).otherwise(EMPTY)
+    return F.when(n > REPORT_TRAILING_FIELDS, F.slice(raw, 1, n - REPORT_TRAILING_FIELDS)).otherwise(_empty())
 
 
 def field(fields: Column, i: int) -> Column:
