@@ -87,7 +87,19 @@ def classify_tenders(df: DataFrame, rules: DataFrame, name_col: str = "name") ->
     """Add ``type_id`` and ``payment_interval`` to every row from its tender name."""
     rs = tender_rules(rules)
     name = F.col(name_col)
-    return df.withColumns({"type_id": tender_type(name, rs), "payment_interval": tender_interval(name, rs)})
+    result = F.struct(tender_type(name, rs).alias("type_id"), tender_interval(name, rs).alias("payment_interval"))
+    return materialized(df.drop("type_id", "payment_interval"), result)
+
+
+def materialized(df: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of ``result`` as columns that later expressions read, not re-evaluate.
+
+    Inlining one element through ``inline`` makes the rule chains a computed
+    column: downstream expressions that mention the type several times (the
+    due date, the business-day roll, the fee) then read it instead of
+    repeating a chain of regular expressions inside a grouping key.
+    """
+    return df.select("*", F.inline(F.array(result)))
 
 
 def classify_finishers(tenders: DataFrame, rules: DataFrame) -> DataFrame:
@@ -115,7 +127,7 @@ def entry_fallback(name: Column, value: Column, rules: list[EntryRule]) -> Colum
 def classify_entries(entries: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``type_id`` to every bank entry from its narrative and amount."""
     rs = entry_rules(rules)
-    return entries.withColumn("type_id", entry_type(F.col("name"), F.col("value"), rs))
+    return materialized(entries.drop("type_id"), F.struct(entry_type(F.col("name"), F.col("value"), rs).alias("type_id")))
 
 
 def rule_matches(tenders: DataFrame, rules: DataFrame) -> DataFrame:
