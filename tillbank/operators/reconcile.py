@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbank.operators.rules import classify_entries, entry_fallback, entry_rules, entry_type
-from tillbank.session import collect_dimension
+from tillbank.session import collect_dimension, ensure_checkpoint_dir
 
 
 def entries_with_date(entries: DataFrame, days: DataFrame) -> DataFrame:
@@ -87,12 +87,26 @@ def _as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
-def date_bounds(settled: DataFrame, days: DataFrame, start_date=None, end_date=None) -> DataFrame:
-    """One row (start_date, end_date): given values, else the span of payment and bank dates."""
+def day_totals_once(settled: DataFrame) -> DataFrame:
+    """The per-(payment_date, type_id) totals, checkpointed: at most days x types rows.
+
+    Both the default date range and the expected side read this one small
+    result, so the tenders are scanned and settled once.
+    """
+    ensure_checkpoint_dir(settled.sparkSession)
+    return payment_day_totals(settled).checkpoint()
+
+
+def date_bounds(day_totals: DataFrame, days: DataFrame, start_date=None, end_date=None) -> DataFrame:
+    """One row (start_date, end_date): given values, else the span of payment and bank dates.
+
+    ``day_totals`` is :func:`payment_day_totals` (or any frame with a
+    ``payment_date`` column).
+    """
     if start_date is not None and end_date is not None:
-        return settled.sparkSession.range(1).select(_as_date(start_date).alias("start_date"), _as_date(end_date).alias("end_date"))
-    # Built on the same per-day aggregate as the expected side, so one plan scans the tenders once.
-    pay = payment_day_totals(settled).groupBy().agg(F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
+        return day_totals.sparkSession.range(1).select(_as_date(start_date).alias("start_date"), _as_date(end_date).alias("end_date"))
+    pay = day_totals.where(F.col("payment_date").isNotNull()).groupBy().agg(
+        F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
     bank = days.groupBy().agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     both = pay.unionByName(bank).groupBy().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     return both.select(
@@ -130,9 +144,10 @@ def reconcile(
     tolerance: int = 0,
 ) -> DataFrame:
     """Expected and received money for every (date, type_id) of the range; 0 where none."""
-    exp = expected_totals(settled).select(F.col("payment_date").alias("date"), "type_id", "expected")
+    per_day = day_totals_once(settled) if start_date is None or end_date is None else payment_day_totals(settled)
+    exp = per_day.where(F.col("type_id").isNotNull()).select(F.col("payment_date").alias("date"), "type_id", "expected")
     rec = received_totals(classified, days).select("date", "type_id", "received")
-    grid = grid_from_bounds(date_bounds(settled, days, start_date, end_date), payment_types(types))
+    grid = grid_from_bounds(date_bounds(per_day, days, start_date, end_date), payment_types(types))
     out = (
         grid.join(exp, ["date", "type_id"], "left")
         .join(rec, ["date", "type_id"], "left")
@@ -162,7 +177,7 @@ def cell_id(date: Column, type_id: Column) -> Column:
 
 def resolve_bounds(settled: DataFrame, days: DataFrame, start_date=None, end_date=None) -> tuple:
     """The range as two Python dates (one small aggregate when a bound is not given)."""
-    row = date_bounds(settled, days, start_date, end_date).first()
+    row = date_bounds(settled.select("payment_date"), days, start_date, end_date).first()
     return row.start_date, row.end_date
 
 
@@ -185,13 +200,15 @@ def verification_totals(
     settled: DataFrame, classified: DataFrame, days: DataFrame, types: DataFrame, start_date=None, end_date=None
 ) -> DataFrame:
     """Gross tender value and entry value of the members of every cell of the range."""
-    bounds = date_bounds(settled, days, start_date, end_date)
-    grid = grid_from_bounds(bounds, payment_types(types))
-    fin = (
-        settled.where(F.col("type_id").isNotNull() & F.col("payment_date").isNotNull())
-        .groupBy(F.col("payment_date").alias("date"), "type_id")
+    ensure_checkpoint_dir(settled.sparkSession)
+    gross = (
+        settled.where(F.col("payment_date").isNotNull())
+        .groupBy("payment_date", "type_id")
         .agg(F.sum("value").alias("finishers_value"))
+        .checkpoint()
     )
+    grid = grid_from_bounds(date_bounds(gross, days, start_date, end_date), payment_types(types))
+    fin = gross.where(F.col("type_id").isNotNull()).select(F.col("payment_date").alias("date"), "type_id", "finishers_value")
     ent = received_totals(classified, days).select("date", "type_id", F.col("received").alias("statement_entries_value"))
     return grid.join(fin, ["date", "type_id"], "left").join(ent, ["date", "type_id"], "left").select(
         "date", "type_id",
