@@ -14,6 +14,128 @@ from tillbank.sources.tables import Tables
 from tillbank.sources.tables import scan_table as read_named
 
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating what some jobs return.
+
+SHIFT_TABLE_SQL = "SELECT id, shift, employee, start_time, end_time FROM shift_report"
+
+TENDER_EMPLOYEE_SQL = """
+SELECT t.id, t.name, t.value, s.employee FROM tender_total t JOIN shift_report s ON t.report_id = s.id
+"""
+
+CARD_CREDIT_ENTRIES_SQL = """
+SELECT id, statement_id, name, value FROM bank_entry WHERE value > 0 AND starts_with(name, 'LIQUIDACAO')
+"""
+
+TENDERS_WITH_SHIFT_SQL = """
+SELECT t.id, t.report_id, t.name, t.value, s.shift, s.start_time
+FROM tender_total t JOIN shift_report s ON t.report_id = s.id
+"""
+
+TENDERS_KEEPING_ORPHANS_SQL = """
+SELECT t.id, t.report_id, t.name, t.value, s.shift, s.start_time
+FROM tender_total t LEFT JOIN shift_report s ON t.report_id = s.id
+"""
+
+DAILY_TILL_AGAINST_BANK_SQL = """
+WITH till AS (
+  SELECT CAST(s.start_time AS DATE) AS date, CAST(sum(t.value) AS BIGINT) AS till_value
+  FROM tender_total t JOIN shift_report s ON t.report_id = s.id GROUP BY 1),
+bank AS (
+  SELECT d.date, CAST(sum(e.value) AS BIGINT) AS bank_value
+  FROM bank_entry e JOIN bank_day d ON e.statement_id = d.id WHERE e.value > 0 GROUP BY 1)
+SELECT coalesce(till.date, bank.date) AS date, till_value, bank_value FROM till FULL JOIN bank ON till.date = bank.date
+"""
+
+RATES_OF_EVERY_TYPE_SQL = """
+SELECT p.id AS type_id, f.id AS rate_id, f.rate, f.start_time FROM fee_rate f RIGHT JOIN payment_type p ON f.type_id = p.id
+"""
+
+DAY_TYPE_PAIRS_SQL = "SELECT d.id AS statement_id, d.date, p.id AS type_id FROM bank_day d CROSS JOIN payment_type p"
+
+DISTINCT_ENTRIES_SQL = "SELECT DISTINCT statement_id, name, value FROM bank_entry"
+
+FIRST_TENDER_PER_NAME_SQL = """
+SELECT name, id, report_id, value
+FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY id) AS rn FROM tender_total) WHERE rn = 1
+"""
+
+ENTRY_POSITIONS_SQL = """
+SELECT id, statement_id, name, value,
+       row_number() OVER (ORDER BY value DESC NULLS LAST, name ASC NULLS FIRST, id ASC NULLS FIRST) AS position
+FROM bank_entry
+"""
+
+ENTRY_PAGE_SQL = "SELECT id, statement_id, name, value FROM bank_entry ORDER BY id LIMIT 50 OFFSET 100"
+
+FIRST_SEEN_NAMES_SQL = """
+SELECT name, min(id) AS first_id, row_number() OVER (ORDER BY min(id)) AS position FROM tender_total GROUP BY name
+"""
+
+NAMES_THEN_NARRATIVES_SQL = """
+WITH l AS (SELECT name AS value, min(id) AS first FROM tender_total GROUP BY name),
+r AS (SELECT name AS value, min(id) AS first FROM bank_entry GROUP BY name),
+u AS (SELECT value, 'left' AS side, first FROM l
+      UNION ALL
+      SELECT value, 'right', first FROM r WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.value IS NOT DISTINCT FROM r.value))
+SELECT value, side, row_number() OVER (ORDER BY side, first) AS position FROM u
+"""
+
+POSITIVE_ONLY_NAMES_SQL = """
+WITH l AS (SELECT name AS value, min(id) AS first FROM tender_total WHERE value > 0 GROUP BY name),
+k AS (SELECT * FROM l WHERE NOT EXISTS (
+        SELECT 1 FROM tender_total t WHERE t.value <= 0 AND t.name IS NOT DISTINCT FROM l.value))
+SELECT value, row_number() OVER (ORDER BY first) AS position FROM k
+"""
+
+ENTRIES_APPENDED_SQL = "SELECT id, statement_id, name, value, max(id) OVER () AS last_id FROM bank_entry"
+
+TENDERS_RENAMED_SQL = """
+SELECT id, report_id, CASE WHEN name = 'nova credito' THEN 'NOVA CREDITO' ELSE name END AS name, value,
+       coalesce(name = 'nova credito', false) AS changed
+FROM tender_total
+"""
+
+ENTRIES_WITHOUT_ZERO_SQL = "SELECT id, statement_id, name, value FROM bank_entry WHERE NOT coalesce(value = 0, false)"
+
+AFTER_YEAR_END_DELETE_SQL = """
+WITH gone AS (SELECT id FROM shift_report
+              WHERE CAST(start_time AS DATE) BETWEEN DATE '2024-12-24' AND DATE '2024-12-31')
+SELECT 'shift_report' AS table_name, id FROM shift_report WHERE id NOT IN (SELECT id FROM gone)
+UNION ALL
+SELECT 'tender_total', id FROM tender_total WHERE report_id NOT IN (SELECT id FROM gone)
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'shift_report' AS table_name, id, 'unique_start_time' AS rule FROM shift_report
+   WHERE start_time IN (SELECT start_time FROM shift_report GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'shift_report', id, 'unique_end_time' FROM shift_report
+   WHERE end_time IN (SELECT end_time FROM shift_report GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'tender_total', id, 'unique_tender' FROM tender_total
+   WHERE (report_id, name) IN (SELECT (report_id, name) FROM tender_total WHERE report_id IS NOT NULL AND name IS NOT NULL
+                               GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'bank_day', id, 'unique_date' FROM bank_day
+   WHERE date IN (SELECT date FROM bank_day GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'tender_total', id, 'missing_parent' FROM tender_total t
+   WHERE NOT EXISTS (SELECT 1 FROM shift_report s WHERE s.id = t.report_id)
+  UNION ALL SELECT 'bank_entry', id, 'missing_parent' FROM bank_entry e
+   WHERE NOT EXISTS (SELECT 1 FROM bank_day d WHERE d.id = e.statement_id)
+  UNION ALL SELECT 'shift_report', id, 'not_null' FROM shift_report
+   WHERE id IS NULL OR shift IS NULL OR employee IS NULL OR start_time IS NULL OR end_time IS NULL
+  UNION ALL SELECT 'tender_total', id, 'not_null' FROM tender_total
+   WHERE id IS NULL OR report_id IS NULL OR name IS NULL OR value IS NULL
+  UNION ALL SELECT 'bank_day', id, 'not_null' FROM bank_day WHERE id IS NULL OR date IS NULL
+  UNION ALL SELECT 'bank_entry', id, 'not_null' FROM bank_entry
+   WHERE id IS NULL OR statement_id IS NULL OR name IS NULL OR value IS NULL)
+"""
+
+CONFORMED_TENDERS_SQL = """
+SELECT id, report_id, CAST(NULL AS VARCHAR) AS type_id, CAST(NULL AS BIGINT) AS verification_id, name, value,
+       CAST(NULL AS DATE) AS payment_date, CAST(NULL AS BIGINT) AS payment_value
+FROM tender_total
+"""
+
+
 def scan_table(spark: SparkSession, data_dir: str, name: str = "shift_report") -> DataFrame:
     """Every row of a stored table with its declared schema; an unknown name is an error."""
     return read_named(spark, data_dir, name)

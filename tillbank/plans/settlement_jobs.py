@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbank.functions.amounts import format_amounts
+from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso
 from tillbank.operators import reconcile as R
 from tillbank.operators import settlement as S
 from tillbank.operators.calendar import roll_business_day as roll_dates
@@ -22,6 +23,44 @@ from tillbank.plans.store import Store
 from tillbank.sources.tables import Tables
 
 
+# Reference SQL (DuckDB, tables registered as views under their names) stating what some jobs return.
+
+LATEST_RATE_PER_TYPE_SQL = """
+SELECT type_id, rate, start_time
+FROM (SELECT *, row_number() OVER (PARTITION BY type_id ORDER BY start_time DESC, id DESC) AS rn FROM fee_rate)
+WHERE rn = 1
+"""
+
+TENDER_SHIFT_LOOKUP_SQL = """
+SELECT t.id, t.report_id, CAST(s.start_time AS DATE) AS sale_date, s.shift, s.id IS NULL AS orphan
+FROM tender_total t LEFT JOIN shift_report s ON t.report_id = s.id
+"""
+
+DAY_TYPE_GRID_SQL = """
+SELECT CAST(d.day AS DATE) AS date, p.id AS type_id
+FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) AS d(day), payment_type p
+"""
+
+CURRENCY_TEXT_SQL = """
+SELECT cents,
+       'R$ ' || CASE WHEN cents < 0 THEN '-' ELSE '' END
+       || replace(format('{:,}', abs(cents) // 100), ',', '.') || ','
+       || lpad(CAST(abs(cents) % 100 AS VARCHAR), 2, '0') AS text
+FROM (SELECT value AS cents FROM tender_total UNION SELECT value FROM bank_entry)
+WHERE cents IS NOT NULL
+"""
+
+ISO_TEXT_SQL = """
+SELECT 'shift' AS kind, id AS ref, start_time AS value,
+       CASE WHEN microsecond(start_time) % 1000000 = 0 THEN strftime(start_time, '%Y-%m-%dT%H:%M:%S')
+            ELSE strftime(start_time, '%Y-%m-%dT%H:%M:%S.%f') END AS iso,
+       start_time AS back
+FROM shift_report
+UNION ALL
+SELECT 'day', id, CAST(date AS TIMESTAMP), strftime(date, '%Y-%m-%d'), CAST(date AS TIMESTAMP) FROM bank_day
+"""
+
+
 def _settled(t: Tables, **kw) -> DataFrame:
     return S.settle(t.tender_total, t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday, **kw)
 
@@ -123,6 +162,25 @@ def finisher_report_lookup(spark: SparkSession, data_dir: str, store: Store | No
     return written
 
 
+def format_amounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct tender and entry value with its currency text."""
+    t = Tables(spark, data_dir)
+    cents = t.tender_total.select(F.col("value").alias("cents")).unionByName(
+        t.bank_entry.select(F.col("value").alias("cents"))).where(F.col("cents").isNotNull()).distinct()
+    return cents.select("cents", format_amounts(F.col("cents")).alias("text"))
+
+
+def iso_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift starts and bank days as ISO-8601 text, and that text read back."""
+    t = Tables(spark, data_dir)
+    shifts = t.shift_report.select(F.lit("shift").alias("kind"), F.col("id").alias("ref"), F.col("start_time").alias("value"),
+                                   iso_text(F.col("start_time")).alias("iso"))
+    days = t.bank_day.select(F.lit("day").alias("kind"), F.col("id").alias("ref"),
+                             F.col("date").cast("timestamp_ntz").alias("value"), iso_date_text(F.col("date")).alias("iso"))
+    both = shifts.unionByName(days)
+    return both.withColumn("back", parse_iso(F.col("iso")))
+
+
 # -- bank side --------------------------------------------------------------------
 
 def classify_bank_entries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
