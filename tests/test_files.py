@@ -170,3 +170,32 @@ def test_scan_files_filters_and_fails_on_empty(spark):
     assert scan_files(files).count() == 2
     with pytest.raises(FileNotFoundError):
         scan_files(files, "missing/")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_file_pipeline_matches_row_by_row_parser(spark, data_root, folder):
+    import os
+
+    import duckdb
+
+    from tests import brute
+    from tillbank.plans import ingest_jobs as IJ
+
+    path = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    rep = con.execute(f"select path, content from '{path}/report_file.parquet'").fetchall()
+    bank = con.execute(f"select path, content from '{path}/bank_file.parquet'").fetchall()
+    want_rej, want_rep, want_bank = set(), set(), set()
+    for p, c in rep:
+        reason, rows = brute.parse_report(bytes(c))
+        want_rej |= {p} if reason else set()
+        want_rep |= {(p,) + r for r in rows}
+    for p, c in bank:
+        reason, rows = brute.parse_statement(bytes(c))
+        want_rej |= {p} if reason else set()
+        want_bank |= {(p,) + r for r in rows}
+    assert {r.path for r in IJ.quarantine_files(spark, path).collect()} == want_rej
+    assert {tuple(r) for r in IJ.type_report_rows(spark, path).collect()} == want_rep
+    assert {tuple(r) for r in IJ.type_statement_rows(spark, path).collect()} == want_bank
+    decoded = {r.path: (r.encoding, r.text) for r in IJ.decode_files(spark, path).collect()}
+    assert all(brute.decode(bytes(c)) == decoded[p] for p, c in rep + bank)
