@@ -10,6 +10,7 @@ with identical lines numbered so that their keys stay distinct.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,11 +134,21 @@ def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holi
 # -- loads ------------------------------------------------------------------------------
 
 def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame:
-    """Files neither logged nor already holding rows (a batch that died before its log entry)."""
-    log = store.read(FILE_LOG, _log_schema()).where(F.col("kind") == kind).select("path")
+    """Files neither logged nor already holding rows (a batch that died before its log entry).
+
+    On an empty store nothing is joined, so a first load never shuffles file contents.
+    """
+    done = []
+    if store.exists(FILE_LOG):
+        done.append(store.read(FILE_LOG).where(F.col("kind") == kind).select("path"))
     if store.exists(rows_table):
-        log = log.unionByName(store.read(rows_table).select("path"))
-    return files.join(log.distinct(), "path", "left_anti")
+        done.append(store.read(rows_table).select("path"))
+    if not done:
+        return files
+    seen = done[0]
+    for d in done[1:]:
+        seen = seen.unionByName(d)
+    return files.join(seen.distinct(), "path", "left_anti")
 
 
 def _log_schema():
@@ -158,8 +169,12 @@ def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays:
     its files done by path and adds nothing.
     """
     new = _unlogged(files, store, "report", "report_row")
-    lines = report_lines(new)
-    rows = typed_report_rows(lines)
+    ensure_checkpoint_dir(files.sparkSession)
+    # Parse once: the typed rows and the per-file verdicts are what every later step reads.
+    lines = report_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = typed_report_rows(lines).checkpoint()
+    verdicts = file_verdicts(lines).checkpoint()
+    lines.unpersist()
     stored_starts = store.read("report_row").select("start_time") if store.exists("report_row") else None
     repeats = repeated_start_files(rows, stored_starts)
     accepted = rows.join(repeats, "path", "left_anti")
@@ -169,7 +184,7 @@ def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays:
     })
     written = store.append("report_row", settled.select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id"))
     counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
-    rejected = file_verdicts(lines).where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
+    rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = repeats.select("path", F.lit("duplicate").alias("status"), F.lit("repeats the start time of an earlier shift").alias("reason"))
     log = (
         new.select("path")
@@ -214,8 +229,11 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
     later files, so loading in batches equals loading everything at once.
     """
     new = _unlogged(files, store, "bank", "bank_row")
-    parsed = parse_statements(new)
-    rows = typed_statement_rows(parsed)
+    ensure_checkpoint_dir(files.sparkSession)
+    parsed = parse_statements(new).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = typed_statement_rows(parsed).checkpoint()
+    verdicts = parsed.select("path", "reason").checkpoint()
+    parsed.unpersist()
     if stored_days is not None:
         clash = rows.join(stored_days.select("date").distinct(), "date", "left_semi").select("path").distinct()
     else:
@@ -236,7 +254,7 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
     })
     written = store.append("bank_row", classified.select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id"))
     counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
+    rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = clash.select("path", F.lit("duplicate").alias("status"), F.lit("holds a day already stored").alias("reason"))
     log = (
         new.select("path")
