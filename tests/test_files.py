@@ -199,3 +199,12 @@ def test_file_pipeline_matches_row_by_row_parser(spark, data_root, folder):
     assert {tuple(r) for r in IJ.type_statement_rows(spark, path).collect()} == want_bank
     decoded = {r.path: (r.encoding, r.text) for r in IJ.decode_files(spark, path).collect()}
     assert all(brute.decode(bytes(c)) == decoded[p] for p, c in rep + bank)
+
+
+def test_batch_with_a_repeated_tender_fails_before_writing(spark):
+    rules, rates, holidays, _, _ = _dims(spark)
+    twice = REPORT.replace(";PRAZO;;;70,00;;;;;;\n", ";PRAZO;;;70,00;;;;;;\n;PRAZO;;;1,00;;;;;;\n")
+    store = Store.fresh(spark, "test-unique")
+    with pytest.raises(ValueError):
+        L.load_reports(_files(spark, [("x", twice.encode())]), rules, rates, holidays, store)
+    assert not store.exists("report_row")

@@ -118,6 +118,20 @@ def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None
     return state.where(F.col("status") != "accepted").select("path")
 
 
+def check_unique_shifts_and_tenders(rows: DataFrame) -> None:
+    """Fail before writing when two shifts share a start time or a shift has the same tender twice.
+
+    Both checks are aggregations with map-side combining; only a count
+    reaches the driver.
+    """
+    shifts = rows.select("path", "shift", "start_time").distinct()
+    dup_start = shifts.groupBy("start_time").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
+    dup_tender = rows.groupBy("start_time", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
+    if dup_start or dup_tender:
+        what = "two shifts share a start time" if dup_start else "a shift has the same tender twice"
+        raise ValueError(f"report batch rejected before writing: {what}")
+
+
 # -- settling parsed tender lines -----------------------------------------------------------
 
 def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame,
@@ -178,6 +192,7 @@ def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays:
     stored_starts = store.read("report_row").select("start_time") if store.exists("report_row") else None
     repeats = repeated_start_files(rows, stored_starts)
     accepted = rows.join(repeats, "path", "left_anti")
+    check_unique_shifts_and_tenders(accepted)
     settled = settle_report_rows(accepted, rules, rates, holidays).withColumns({
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
