@@ -208,3 +208,14 @@ def test_batch_with_a_repeated_tender_fails_before_writing(spark):
     with pytest.raises(ValueError):
         L.load_reports(_files(spark, [("x", twice.encode())]), rules, rates, holidays, store)
     assert not store.exists("report_row")
+
+
+def test_copy_arriving_in_a_later_load_repeats_a_stored_shift(spark):
+    rules, rates, holidays, _, _ = _dims(spark)
+    store = Store.fresh(spark, "test-later-copy")
+    first = _files(spark, [("first", REPORT.encode())])
+    L.load_reports(first, rules, rates, holidays, store)
+    copy = _files(spark, [("copy", REPORT.encode("latin-1"))])
+    rows = L.load_reports(copy, rules, rates, holidays, store).collect()
+    assert {r.path for r in rows} == {"first"}
+    assert {r.path: r.status for r in store.read(L.FILE_LOG).collect()} == {"first": "loaded", "copy": "duplicate"}

@@ -83,7 +83,10 @@ def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None
     )
     shared = member.groupBy("start_time").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("start_time")
     if stored_starts is not None:
-        stored = stored_starts.select("start_time").distinct().withColumn("stored", F.lit(True))
+        # Only stored starts that this batch repeats matter; the batch side of this semi-join is small.
+        batch_starts = member.select("start_time").distinct()
+        stored = stored_starts.select("start_time").join(batch_starts, "start_time", "left_semi").distinct()
+        stored = stored.withColumn("stored", F.lit(True))
         shared = shared.unionByName(stored.select("start_time")).distinct()
     else:
         stored = spark.createDataFrame([], "start_time timestamp_ntz, stored boolean")
