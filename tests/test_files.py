@@ -159,7 +159,7 @@ def test_repeated_report_is_rejected_and_reload_adds_nothing(spark):
         "path string, modification_time timestamp_ntz, length long, content binary")
     rows = L.load_reports(files, rules, rates, holidays, store).collect()
     assert {r.path for r in rows} == {"first"} and len(rows) == 6
-    log = {r.path: r.status for r in store.read(L.FILE_LOG).collect()}
+    log = {r.path: r.status for r in L.file_log(store).collect()}
     assert log == {"first": "loaded", "copy": "duplicate"}
     assert len(L.load_reports(files, rules, rates, holidays, store).collect()) == 6
 
@@ -218,4 +218,37 @@ def test_copy_arriving_in_a_later_load_repeats_a_stored_shift(spark):
     copy = _files(spark, [("copy", REPORT.encode("latin-1"))])
     rows = L.load_reports(copy, rules, rates, holidays, store).collect()
     assert {r.path for r in rows} == {"first"}
-    assert {r.path: r.status for r in store.read(L.FILE_LOG).collect()} == {"first": "loaded", "copy": "duplicate"}
+    assert {r.path: r.status for r in L.file_log(store).collect()} == {"first": "loaded", "copy": "duplicate"}
+
+
+def test_file_left_pending_by_a_crashed_batch(spark):
+    rules, rates, holidays, _, _ = _dims(spark)
+    store = Store.fresh(spark, "test-pending")
+    files = _files(spark, [("written", REPORT.encode())])
+    # A batch that died after its append: pending log entry and rows, no final status.
+    L._log_pending(store, files.select("path"), "report")
+    rows = L.load_report_batch(files, rules, rates, holidays, Store.fresh(spark, "test-pending-rows"))
+    store.append("report_row", rows)
+    rows.unpersist()
+    # A batch that died before its append: pending log entry only.
+    other = REPORT.replace("17/04/2025", "18/04/2025").replace("18/04/2025 00:10:00", "19/04/2025 00:10:00")
+    lost = _files(spark, [("lost", other.encode())])
+    L._log_pending(store, lost.select("path"), "report")
+    both = _files(spark, [("written", REPORT.encode()), ("lost", other.encode())])
+    loaded = L.load_report_batch(both, rules, rates, holidays, store)
+    assert {r.path for r in loaded.collect()} == {"lost"}
+    loaded.unpersist()
+    assert {r.path for r in store.read("report_row").collect()} == {"written", "lost"}
+    assert store.read("report_row").count() == 12
+    assert {r.path: r.status for r in L.file_log(store).collect()} == {"lost": "loaded"}
+
+
+def test_rows_for_keys_matches_a_plain_filter(spark):
+    stored = spark.createDataFrame(
+        [(dt.date(2025, 1, d % 28 + 1), d) for d in range(200)] + [(None, -1)], "date date, v int")
+    keys = spark.createDataFrame([(dt.date(2025, 1, 3),), (dt.date(2025, 1, 3),), (dt.date(2025, 1, 20),), (None,)],
+                                 "date date")
+    got = sorted(r.v for r in L.rows_for_keys(stored, keys, "date").collect())
+    want = sorted(v for v in range(200) if v % 28 + 1 in (3, 20))
+    assert got == want
+    assert L.rows_for_keys(stored, keys.where("date is null"), "date").count() == 0

@@ -239,7 +239,7 @@ def load_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -
     store = store or Store.fresh(spark, "audit")
     L.load_reports(t.report_file, t.tender_rule, t.fee_rate, t.bank_holiday, store)
     L.load_statements(t.bank_file, t.entry_rule, store)
-    log = store.read(L.FILE_LOG)
+    log = L.file_log(store)
     rep_dates = RP.report_lines(t.report_file).where("is_header").groupBy("path").agg(
         F.max(local_date(F.col("date_text"))).alias("latest"))
     bank_dates = ST.statement_lines(ST.parse_statements(t.bank_file)).groupBy("path").agg(F.max("date").alias("latest"))

@@ -24,6 +24,7 @@ from tillbank.sources.reports import file_verdicts, report_lines, typed_report_r
 from tillbank.sources.statements import parse_statements, typed_statement_rows
 
 FILE_LOG = "file_log"
+PENDING = "pending"
 
 
 # -- keys ---------------------------------------------------------------------------
@@ -150,22 +151,55 @@ def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holi
 
 # -- loads ------------------------------------------------------------------------------
 
+def rows_for_keys(stored: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """Stored rows whose ``col`` is one of the batch's ``keys``, read without scanning the whole table.
+
+    The batch's smallest and largest key become a literal range filter that
+    reaches the Parquet scan, so row groups outside it are skipped by their
+    statistics (appends keep a batch's rows together); the semi-join then
+    keeps exactly the batch's keys. Only the two bounds reach the driver.
+    """
+    distinct = keys.select(col).where(F.col(col).isNotNull()).distinct()
+    # Bounds travel as text and are cast back to the column's type, so no time zone enters.
+    lo, hi = distinct.agg(F.min(col).cast("string"), F.max(col).cast("string")).first()
+    if lo is None:
+        return stored.limit(0)
+    dtype = stored.schema[col].dataType
+    bounds = F.col(col).between(F.lit(lo).cast(dtype), F.lit(hi).cast(dtype))
+    return stored.where(bounds).join(distinct, col, "left_semi")
+
+
+def file_log(store: Store, kind: str | None = None) -> DataFrame:
+    """The final status of every consumed file (entries a batch wrote before its data are left out)."""
+    log = store.read(FILE_LOG).where(F.col("status") != PENDING)
+    return log if kind is None else log.where(F.col("kind") == kind)
+
+
 def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame:
-    """Files neither logged nor already holding rows (a batch that died before its log entry).
+    """Files of this batch that no earlier batch finished.
 
-    On an empty store nothing is joined, so a first load never shuffles file contents.
+    Only the file log is read. A file logged as pending but never finished
+    belongs to a batch that died; it counts as done only if that batch's rows
+    reached the row table, which is checked for those few paths alone.
     """
-    done = []
-    if store.exists(FILE_LOG):
-        done.append(store.read(FILE_LOG).where(F.col("kind") == kind).select("path"))
-    if store.exists(rows_table):
-        done.append(store.read(rows_table).select("path"))
-    if not done:
+    if not store.exists(FILE_LOG):
         return files
-    seen = done[0]
-    for d in done[1:]:
-        seen = seen.unionByName(d)
-    return files.join(seen.distinct(), "path", "left_anti")
+    paths = files.select("path")
+    log = store.read(FILE_LOG).where(F.col("kind") == kind).join(paths, "path", "left_semi")
+    finished = log.where(F.col("status") != PENDING).select("path")
+    pending = log.where(F.col("status") == PENDING).select("path").join(finished, "path", "left_anti").distinct()
+    done = finished
+    if not pending.isEmpty() and store.exists(rows_table):
+        written = store.read(rows_table).select("path").join(pending, "path", "left_semi").distinct()
+        done = done.unionByName(written)
+    return files.join(done.distinct(), "path", "left_anti")
+
+
+def _log_pending(store: Store, new: DataFrame, kind: str) -> None:
+    """Record the batch's files before its data append, so a crash after the append is recognisable."""
+    store.append(FILE_LOG, new.select(
+        "path", F.lit(kind).alias("kind"), F.lit(PENDING).alias("status"),
+        F.lit(None).cast("string").alias("reason"), F.lit(0).cast("long").alias("n_rows")))
 
 
 def _log_schema():
@@ -177,41 +211,54 @@ REPORT_ROW_COLUMNS = ["path", "line_no", "shift", "employee", "start_time", "end
 BANK_ROW_COLUMNS = ["path", "line_no", "date", "name", "value", "type_id"]
 
 
-def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
-    """Load new report files into the store; returns every loaded report row of the store.
+def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame,
+                      store: Store) -> DataFrame:
+    """Load new report files into the store; returns the rows this batch wrote (persisted).
 
     A batch is written as one append of ``report_row`` (shift and tender
     fields together, with their keys); the shift and tender tables are its
-    projections. The file log is written afterwards, so a replayed batch finds
-    its files done by path and adds nothing.
+    projections. The files are logged as pending before the append and with
+    their final status after it, so a replayed batch finds its files done.
+    Every lookup into stored rows is bounded by the batch's own keys, so a
+    batch costs the same however large the store has grown. The caller
+    unpersists the returned rows.
     """
-    new = _unlogged(files, store, "report", "report_row")
     ensure_checkpoint_dir(files.sparkSession)
+    new = _unlogged(files, store, "report", "report_row")
+    new_paths = new.select("path").checkpoint()
     # Parse once: the typed rows and the per-file verdicts are what every later step reads.
     lines = report_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
     rows = typed_report_rows(lines).checkpoint()
     verdicts = file_verdicts(lines).checkpoint()
     lines.unpersist()
-    stored_starts = store.read("report_row").select("start_time") if store.exists("report_row") else None
+    stored_starts = (rows_for_keys(store.read("report_row").select("start_time"), rows, "start_time")
+                     if store.exists("report_row") else None)
     repeats = repeated_start_files(rows, stored_starts)
     accepted = rows.join(repeats, "path", "left_anti")
     check_unique_shifts_and_tenders(accepted)
     settled = settle_report_rows(accepted, rules, rates, holidays).withColumns({
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
-    })
-    written = store.append("report_row", settled.select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id"))
-    counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    }).select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id").persist(StorageLevel.MEMORY_AND_DISK)
+    _log_pending(store, new_paths, "report")
+    store.append("report_row", settled)
+    counts = settled.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = repeats.select("path", F.lit("duplicate").alias("status"), F.lit("repeats the start time of an earlier shift").alias("reason"))
     log = (
-        new.select("path")
+        new_paths
         .join(rejected.unionByName(dup), "path", "left")
         .join(counts, "path", "left")
         .select("path", F.lit("report").alias("kind"), F.coalesce("status", F.lit("loaded")).alias("status"),
                 "reason", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
     )
     store.append(FILE_LOG, log)
+    return settled
+
+
+def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
+    """Load new report files into the store; returns every loaded report row of the store."""
+    load_report_batch(files, rules, rates, holidays, store).unpersist()
     return store.read("report_row")
 
 
@@ -239,15 +286,19 @@ def stored_entries(store: Store) -> DataFrame:
         F.col("entry_id").alias("id"), "statement_id", "type_id", F.lit(None).cast("long").alias("verification_id"), "name", "value")
 
 
-def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_days: DataFrame | None = None) -> DataFrame:
-    """Load new bank files into the store; returns every loaded bank row of the store.
+def load_statement_batch(files: DataFrame, rules: DataFrame, store: Store,
+                         stored_days: DataFrame | None = None) -> DataFrame:
+    """Load new bank files into the store; returns the rows this batch wrote (persisted).
 
     ``stored_days`` is a bank-day table kept elsewhere: a file holding one of
     its dates is rejected whole. Days this loader stored itself are shared by
     later files, so loading in batches equals loading everything at once.
+    Identical lines already stored are counted only for the batch's dates.
+    The caller unpersists the returned rows.
     """
-    new = _unlogged(files, store, "bank", "bank_row")
     ensure_checkpoint_dir(files.sparkSession)
+    new = _unlogged(files, store, "bank", "bank_row")
+    new_paths = new.select("path").checkpoint()
     parsed = parse_statements(new).persist(StorageLevel.MEMORY_AND_DISK)
     rows = typed_statement_rows(parsed).checkpoint()
     verdicts = parsed.select("path", "reason").checkpoint()
@@ -257,29 +308,34 @@ def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_day
     else:
         clash = rows.sparkSession.createDataFrame([], "path string")
     accepted = rows.join(clash, "path", "left_anti")
+    numbered = number_identical(accepted, ["date", "name", "value"])
     if store.exists("bank_row"):
         # Identical lines already stored count first, so keys stay distinct across batches.
-        seen = store.read("bank_row").groupBy("date", "name", "value").agg(F.max("occurrence").alias("_seen"))
-    else:
-        seen = None
-    numbered = number_identical(accepted, ["date", "name", "value"])
-    if seen is not None:
+        stored = rows_for_keys(store.read("bank_row").select("date", "name", "value", "occurrence"), accepted, "date")
+        seen = stored.groupBy("date", "name", "value").agg(F.max("occurrence").alias("_seen"))
         numbered = numbered.join(seen, ["date", "name", "value"], "left").withColumn(
             "occurrence", F.col("occurrence") + F.coalesce("_seen", F.lit(0))).drop("_seen")
     classified = classify_entries(numbered, rules).withColumns({
         "statement_id": day_key(F.col("date")),
         "entry_id": entry_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")),
-    })
-    written = store.append("bank_row", classified.select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id"))
-    counts = written.join(new.select("path"), "path", "left_semi").groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
+    }).select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id").persist(StorageLevel.MEMORY_AND_DISK)
+    _log_pending(store, new_paths, "bank")
+    store.append("bank_row", classified)
+    counts = classified.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = clash.select("path", F.lit("duplicate").alias("status"), F.lit("holds a day already stored").alias("reason"))
     log = (
-        new.select("path")
+        new_paths
         .join(rejected.unionByName(dup), "path", "left")
         .join(counts, "path", "left")
         .select("path", F.lit("bank").alias("kind"), F.coalesce("status", F.lit("loaded")).alias("status"),
                 "reason", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"))
     )
     store.append(FILE_LOG, log)
+    return classified
+
+
+def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_days: DataFrame | None = None) -> DataFrame:
+    """Load new bank files into the store; returns every loaded bank row of the store."""
+    load_statement_batch(files, rules, store, stored_days).unpersist()
     return store.read("bank_row")

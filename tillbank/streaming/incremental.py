@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
 from tillbank.plans.store import Store
+from tillbank.session import ensure_checkpoint_dir
 
 
 # The fixed schema of Spark's binaryFile source.
@@ -60,20 +61,28 @@ def relative_paths(files: DataFrame, root: str) -> DataFrame:
 
 
 def reconcile_days(store: Store, types: DataFrame, touched: DataFrame, verified_on) -> None:
-    """Recompute the cells of the ``touched`` dates from all loaded rows and replace them in the store."""
-    dates = touched.select("date").where(F.col("date").isNotNull()).distinct()
+    """Recompute the cells of the ``touched`` dates from all loaded rows and replace them in the store.
+
+    Stored rows are read only for the touched dates (a pruned range scan plus
+    a semi-join), so a batch costs the same however many days are stored. The
+    cell tables hold one row per day and type, bounded by the calendar.
+    """
+    ensure_checkpoint_dir(store.spark)
+    dates = touched.select("date").where(F.col("date").isNotNull()).distinct().checkpoint()
     type_ids = R.payment_types(types)
     grid = dates.select("date", F.explode(F.array(*[F.lit(t) for t in type_ids])).alias("type_id"))
-    tenders = store.read("report_row") if store.exists("report_row") else None
-    entries = store.read("bank_row") if store.exists("bank_row") else None
     out = grid
-    if tenders is not None:
-        exp = R.expected_totals(tenders.join(dates.select(F.col("date").alias("payment_date")), "payment_date", "left_semi"))
+    if store.exists("report_row"):
+        pay = dates.select(F.col("date").alias("payment_date"))
+        tenders = L.rows_for_keys(store.read("report_row"), pay, "payment_date")
+        exp = R.expected_totals(tenders)
         out = out.join(exp.select(F.col("payment_date").alias("date"), "type_id", "expected"), ["date", "type_id"], "left")
     else:
         out = out.withColumn("expected", F.lit(None).cast("long"))
-    if entries is not None:
-        rec = R.received_totals(entries.join(dates, "date", "left_semi"), L.stored_days(store))
+    if store.exists("bank_row"):
+        entries = L.rows_for_keys(store.read("bank_row"), dates, "date")
+        days = entries.select(F.col("statement_id").alias("id"), "date").distinct()
+        rec = R.received_totals(entries, days)
         out = out.join(rec.select("date", "type_id", "received"), ["date", "type_id"], "left")
     else:
         out = out.withColumn("received", F.lit(None).cast("long"))
@@ -96,23 +105,25 @@ def reconcile_days(store: Store, types: DataFrame, touched: DataFrame, verified_
 
 
 def ingest_batch(kind: str, store: Store, tables: dict, root: str, reconcile: bool = False, verified_on=None):
-    """A ``foreachBatch`` function that loads one micro-batch of files of ``kind``."""
+    """A ``foreachBatch`` function that loads one micro-batch of files of ``kind``.
+
+    The days to reconcile again are read off the rows the batch itself wrote.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         files = relative_paths(batch, root)
-        before = store.read(f"{kind}_row").select("path").distinct() if store.exists(f"{kind}_row") else None
         if kind == "report":
-            rows = L.load_reports(files, tables["tender_rule"], tables["fee_rate"], tables["bank_holiday"], store)
+            rows = L.load_report_batch(files, tables["tender_rule"], tables["fee_rate"], tables["bank_holiday"], store)
             date_col = "payment_date"
         else:
-            rows = L.load_statements(files, tables["entry_rule"], store)
+            rows = L.load_statement_batch(files, tables["entry_rule"], store)
             date_col = "date"
-        if reconcile:
-            new = rows.join(files.select("path"), "path", "left_semi")
-            if before is not None:
-                new = new.join(before, "path", "left_anti")
-            touched = new.select(F.col(date_col).alias("date"))
-            reconcile_days(store, tables["payment_type"], touched, verified_on or dt.datetime.now().replace(microsecond=0))
+        try:
+            if reconcile:
+                touched = rows.select(F.col(date_col).alias("date"))
+                reconcile_days(store, tables["payment_type"], touched, verified_on or dt.datetime.now().replace(microsecond=0))
+        finally:
+            rows.unpersist()
 
     return run
 
