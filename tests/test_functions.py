@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.brute import format_cents
 from tillbank.functions.amounts import amounts_to_cents, format_amounts
-from tillbank.functions.timestamps import iso_text, local_date, local_timestamp, parse_iso
+from tillbank.functions.timestamps import iso_text, local_date, local_timestamp, parse_iso, wall_clock
 
 
 def test_amounts_to_cents(spark):
@@ -41,3 +41,18 @@ def test_iso_round_trip(spark):
     got = df.select("v", iso_text(F.col("v")).alias("iso")).select("v", "iso", parse_iso(F.col("iso")).alias("back")).collect()
     assert got[0].iso == "2024-01-02T03:04:05" and got[1].iso == "2024-01-02T03:04:05.000120"
     assert all(r.back == r.v for r in got)
+
+
+def test_wall_clock_keeps_the_written_time_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = spark.range(1).select(
+            wall_clock(dt.datetime(2025, 4, 17, 14, 0, 5)).alias("a"),
+            wall_clock("2025-04-17 14:00:05").alias("b"),
+            wall_clock(dt.date(2025, 4, 17)).alias("c"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row.a == row.b == dt.datetime(2025, 4, 17, 14, 0, 5)
+    assert row.c == dt.datetime(2025, 4, 17)

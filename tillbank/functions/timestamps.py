@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,21 @@ def iso_date_text(day: Column) -> Column:
 def parse_iso(text: Column) -> Column:
     """Read ISO-8601 date or date-time text back into a wall-clock timestamp."""
     return F.to_timestamp_ntz(text)
+
+
+def wall_clock(value) -> Column:
+    """A timestamp without time zone from a Python datetime, ISO text or column.
+
+    A naive Python datetime handed to ``F.lit`` is read in the driver's local
+    zone and stored as an instant; going through text keeps the wall-clock
+    value whatever the driver's and the session's zones are.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillbank.config import STORED_SCHEMAS
+from tillbank.functions.timestamps import wall_clock
 from tillbank.operators.reconcile import cell_id
 
 
@@ -26,7 +27,7 @@ def insert_with_defaults(records: DataFrame, now) -> DataFrame:
         cell_id(F.col("date"), F.col("type_id")).alias("id"),
         F.col("type_id").cast("string"),
         F.col("date").cast("date"),
-        F.coalesce(verified_on.cast("timestamp_ntz"), F.lit(now).cast("timestamp_ntz")).alias("verified_on"),
+        F.coalesce(verified_on.cast("timestamp_ntz"), wall_clock(now)).alias("verified_on"),
         F.coalesce(is_verified.cast("boolean"), F.lit(False)).alias("is_verified"),
     )
 

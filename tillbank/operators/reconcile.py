@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbank.functions.timestamps import wall_clock
 from tillbank.operators.rules import classify_entries, entry_fallback, entry_rules, entry_type
 from tillbank.session import collect_dimension, ensure_checkpoint_dir
 
@@ -166,7 +167,7 @@ def verification_status(reconciled: DataFrame, verified_on, tolerance: int = 0)
     return reconciled.select(
         "date", "type_id",
         (F.abs(F.col("received") - F.col("expected")) <= F.lit(tolerance)).alias("is_verified"),
-        F.lit(verified_on).cast("timestamp_ntz").alias("verified_on"),
+        wall_clock(verified_on).alias("verified_on"),
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbank.config import CASH_TYPE
+from tillbank.functions.timestamps import wall_clock
 from tillbank.operators.calendar import BusinessCalendar
 from tillbank.operators.rules import classify_tenders
 from tillbank.session import collect_dimension
@@ -87,7 +88,7 @@ def as_of_rate_column(type_id: Column, at: Column, rows: list[Rate], exact: bool
     expr = None
     for t in sorted(by_type):
         for r in sorted(by_type[t], key=lambda x: (x.start_time, x.id), reverse=True):
-            cond = (type_id == F.lit(t)) & (at >= F.lit(r.start_time).cast("timestamp_ntz"))
+            cond = (type_id == F.lit(t)) & (at >= wall_clock(r.start_time))
             value = _rate_literal(r.rate, exact, scale)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return zero if expr is None else expr.otherwise(zero)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbank.functions.amounts import format_amounts
-from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso
+from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso, wall_clock
 from tillbank.operators import reconcile as R
 from tillbank.operators import settlement as S
 from tillbank.operators.calendar import roll_business_day as roll_dates
@@ -228,7 +228,7 @@ def _store_reconciliation(store: Store, result: DataFrame, verified_on) -> DataF
     if span.lo is not None:
         cells = written.select(
             R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-            F.lit(verified_on).cast("timestamp_ntz").alias("verified_on"), "is_verified",
+            wall_clock(verified_on).alias("verified_on"), "is_verified",
         )
         replace_cells(store, cells, span.lo, span.hi)
     return written
@@ -313,7 +313,7 @@ def store_verifications(spark: SparkSession, data_dir: str, start_date=None, end
     span = r.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
     cells = r.select(
         R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-        F.lit(verified_on).cast("timestamp_ntz").alias("verified_on"), "is_verified",
+        wall_clock(verified_on).alias("verified_on"), "is_verified",
     )
     if span.lo is None:
         return store.read("verification")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbank.functions.timestamps import wall_clock
 from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
 from tillbank.plans.store import Store
@@ -99,7 +100,7 @@ def reconcile_days(store: Store, types: DataFrame, touched: DataFrame, verified_
     written = store.overwrite("reconciliation", cells)
     ver = written.select(
         R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-        F.lit(verified_on).cast("timestamp_ntz").alias("verified_on"), "is_verified",
+        wall_clock(verified_on).alias("verified_on"), "is_verified",
     )
     store.overwrite("verification", ver)
 
