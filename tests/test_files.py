@@ -252,3 +252,36 @@ def test_rows_for_keys_matches_a_plain_filter(spark):
     want = sorted(v for v in range(200) if v % 28 + 1 in (3, 20))
     assert got == want
     assert L.rows_for_keys(stored, keys.where("date is null"), "date").count() == 0
+
+
+def _repeats_by_hand(files, stored):
+    """Accept files in (modification time, path) order unless a start is stored or already accepted."""
+    taken, rejected = set(stored), set()
+    for mtime, path, starts in sorted(files):
+        if starts & taken:
+            rejected.add(path)
+        else:
+            taken |= starts
+    return rejected
+
+
+def test_repeated_start_files_matches_sequential_acceptance(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 1, 1)
+    files = []
+    for i in range(40):
+        starts = {base + dt.timedelta(hours=rng.randrange(30)) for _ in range(rng.randrange(1, 4))}
+        files.append((MTIME + dt.timedelta(minutes=rng.randrange(5)), f"r{i:02d}", starts))
+    # A chain of files each sharing one start with the next, longer than any fixed round count.
+    for i in range(70):
+        starts = {base + dt.timedelta(days=10, hours=i), base + dt.timedelta(days=10, hours=i + 1)}
+        files.append((MTIME + dt.timedelta(seconds=i), f"c{i:02d}", starts))
+    stored = {base + dt.timedelta(hours=3)}
+    rows = spark.createDataFrame(
+        [(p, m, s) for m, p, starts in files for s in starts], "path string, modification_time timestamp_ntz, start_time timestamp_ntz")
+    stored_df = spark.createDataFrame([(s,) for s in stored], "start_time timestamp_ntz")
+    got = {r.path for r in L.repeated_start_files(rows, stored_df).collect()}
+    assert got == _repeats_by_hand(files, stored)
+    assert {f"c{i:02d}" for i in range(1, 70, 2)} <= got

@@ -67,7 +67,7 @@ def number_identical(rows: DataFrame, keys: list[str], order_within: str = "line
 
 # -- repeated shifts ------------------------------------------------------------------
 
-def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
+def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None) -> DataFrame:
     """Files that repeat the start time of a shift of an accepted earlier file (or a stored shift).
 
     Acceptance is sequential in (modification_time, path) order, so it is
@@ -76,7 +76,9 @@ def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None
     aggregated (no pairs are formed), a file is rejected once an earlier
     accepted file shares a start time with it, and accepted once it is the
     earliest undecided file for all its start times. Each round decides at
-    least the earliest undecided file.
+    least the earliest undecided file, so the loop ends; a chain of files
+    each sharing a start with the next needs one round per link, and is
+    followed to its end rather than cut off.
     """
     spark = rows.sparkSession
     member = rows.select("path", "modification_time", "start_time").distinct().withColumn(
@@ -97,31 +99,31 @@ def repeated_start_files(rows: DataFrame, stored_starts: DataFrame | None = None
     ensure_checkpoint_dir(spark)
     conf = conf.checkpoint()
     state = conf.select("path", "ord").distinct().withColumn("status", F.lit("undecided")).checkpoint()
-    for _ in range(max_rounds):
-        if state.where(F.col("status") == "undecided").isEmpty():
-            break
-        m = conf.join(state.select("path", "status"), "path")
-        per_t = m.groupBy("start_time").agg(
-            F.min(F.when(F.col("status") == "accepted", F.col("ord"))).alias("acc"),
-            F.min(F.when(F.col("status") == "undecided", F.col("ord"))).alias("und"),
-            F.max("stored").alias("stored_t"),
-        )
-        v = m.where(F.col("status") == "undecided").join(per_t, "start_time").groupBy("path").agg(
-            F.max(F.col("stored_t") | F.coalesce(F.col("acc") < F.col("ord"), F.lit(False))).alias("reject"),
-            F.min(F.col("und") == F.col("ord")).alias("first"),
-        )
-        decided = v.select(
-            "path",
-            F.when(F.col("reject"), "rejected").when(F.col("first"), "accepted").otherwise("undecided").alias("new"),
-        )
-        state = (
-            state.join(decided, "path", "left")
-            .select("path", "ord", F.coalesce("new", "status").alias("status"))
-            .checkpoint()
-        )
+    while not state.where(F.col("status") == "undecided").isEmpty():
+        # Each round reads the state twice, so the lineage is cut after every round.
+        state = _acceptance_round(conf, state).checkpoint()
     return state.where(F.col("status") != "accepted").select("path")
 
 
+def _acceptance_round(conf: DataFrame, state: DataFrame) -> DataFrame:
+    """Decide every undecided file that an accepted earlier file or a stored shift already settles."""
+    m = conf.join(state.select("path", "status"), "path")
+    per_t = m.groupBy("start_time").agg(
+        F.min(F.when(F.col("status") == "accepted", F.col("ord"))).alias("acc"),
+        F.min(F.when(F.col("status") == "undecided", F.col("ord"))).alias("und"),
+        F.max("stored").alias("stored_t"),
+    )
+    v = m.where(F.col("status") == "undecided").join(per_t, "start_time").groupBy("path").agg(
+        F.max(F.col("stored_t") | F.coalesce(F.col("acc") < F.col("ord"), F.lit(False))).alias("reject"),
+        F.min(F.col("und") == F.col("ord")).alias("first"),
+    )
+    decided = v.select(
+        "path",
+        F.when(F.col("reject"), "rejected").when(F.col("first"), "accepted").otherwise("undecided").alias("new"),
+    )
+    return state.join(decided, "path", "left").select("path", "ord", F.coalesce("new", "status").alias("status"))
+
+
 def check_unique_shifts_and_tenders(rows: DataFrame) -> None:
     """Fail before writing when two shifts share a start time or a shift has the same tender twice.
 
