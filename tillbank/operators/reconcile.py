@@ -162,6 +162,61 @@ def reconcile(
     return out.select("*", diff.alias("difference"), (F.abs(diff) <= F.lit(tolerance)).alias("is_verified"))
 
 
+def weekly_reconciliation(reconciled: DataFrame, tolerance: int = 0) -> DataFrame:
+    """The cells of :func:`reconcile` summed per week (weeks start on Monday) and type.
+
+    A payout that lands a day late shows as a shortfall and an excess on two
+    days but balances within the week, so the weekly view separates slow
+    settlement from missing money. The input holds one row per day and type,
+    so this is one small aggregate at any data size. ``n_days`` shows the
+    partial weeks at the ends of the range; ``unverified_days`` counts the
+    days whose own cell did not match.
+    """
+    return (
+        reconciled.groupBy(F.trunc("date", "week").alias("week_start"), "type_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_days"),
+            F.sum("expected").cast("long").alias("expected"),
+            F.sum("received").cast("long").alias("received"),
+            F.sum(F.when(F.col("is_verified"), 0).otherwise(1)).cast("long").alias("unverified_days"),
+        )
+        .select(
+            "week_start", "type_id", "n_days", "expected", "received",
+            (F.col("received") - F.col("expected")).alias("difference"),
+            (F.abs(F.col("received") - F.col("expected")) <= F.lit(tolerance)).alias("is_verified"),
+            "unverified_days",
+        )
+    )
+
+
+def unpaid_shifts(settled: DataFrame, classified: DataFrame, days: DataFrame) -> DataFrame:
+    """Each shift's money that is due on a loaded bank day carrying no entry of its type.
+
+    One row per (date, type_id, report_id) with the shift's net value due and
+    its tender count, for money that was never paid in at all rather than
+    paid short. Only dates with a loaded statement count: a date past the
+    last statement is not yet seen. Both sides are reduced before they meet:
+    tenders to one row per date, type and shift (map-side partial sums), the
+    bank side to the set of (date, type_id) cells holding any entry, at most
+    days x types rows.
+    """
+    owed = (
+        settled.where(
+            F.col("payment_date").isNotNull() & F.col("type_id").isNotNull() & F.col("payment_value").isNotNull()
+        )
+        .groupBy(F.col("payment_date").alias("date"), "type_id", "report_id")
+        .agg(F.sum("payment_value").cast("long").alias("expected"), F.count(F.lit(1)).alias("n_tenders"))
+        .where(F.col("expected") != 0)
+    )
+    bank_dates = days.select("date").where(F.col("date").isNotNull()).distinct()
+    paid = received_totals(classified, days).select("date", "type_id")
+    return (
+        owed.join(bank_dates, "date")
+        .join(paid, ["date", "type_id"], "left_anti")
+        .select("date", "type_id", "report_id", "expected", "n_tenders")
+    )
+
+
 def verification_status(reconciled: DataFrame, verified_on, tolerance: int = 0) -> DataFrame:
     """Each cell verified when |received - expected| <= tolerance, stamped with the check time."""
     return reconciled.select(

@@ -265,6 +265,17 @@ def reconcile_report(spark: SparkSession, data_dir: str, start_date=None, end_da
     )
 
 
+def reconcile_by_week(spark: SparkSession, data_dir: str, start_date=None, end_date=None, tolerance: int = 0) -> DataFrame:
+    """Reconciliation rolled up to Monday-start weeks per type, to tell late payouts from missing ones."""
+    return R.weekly_reconciliation(_reconciled(Tables(spark, data_dir), start_date, end_date, tolerance), tolerance)
+
+
+def unpaid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts whose money is due on a loaded bank day that holds no entry of its type."""
+    t = Tables(spark, data_dir)
+    return R.unpaid_shifts(_settled(t), _classified(t), t.bank_day)
+
+
 def verification_grid(spark: SparkSession, data_dir: str, start_date="2023-01-01", end_date="2025-12-31") -> DataFrame:
     """Every day of an inclusive range with every payment type."""
     return R.verification_grid(Tables(spark, data_dir).payment_type, start_date, end_date)
