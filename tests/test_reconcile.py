@@ -84,3 +84,30 @@ def test_unpaid_shifts_matches_brute_force(spark, data_root, folder):
     got = R.unpaid_shifts(s, classify_entries(t.bank_entry, t.entry_rule), t.bank_day).collect()
     assert len(got) == len(want)
     assert {(r.date, r.type_id, r.report_id): [r.expected, r.n_tenders] for r in got} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_late_settlements_match_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    d = _load(path)
+    t = Tables(spark, path)
+    settled = brute.settle(d["tenders"], d["shifts"], d["rules"], d["rates"], d["holidays"])
+    daily = brute.reconcile(settled, _typed_entries(d), d["days"], d["types"])
+    loaded = sorted({day for day in d["days"].values() if day is not None})
+    want = {}
+    for type_id in d["types"]:
+        for day, nxt in zip(loaded, loaded[1:]):
+            if (day, type_id) not in daily or (nxt, type_id) not in daily:
+                continue
+            exp, rec = daily[(day, type_id)]
+            nexp, nrec = daily[(nxt, type_id)]
+            if exp - rec > 0 and nrec - nexp > 0:
+                covered = min(exp - rec, nrec - nexp)
+                want[(day, type_id)] = (exp - rec, nxt, nrec - nexp, covered, exp - rec - covered)
+    s = settle(t.tender_total, t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday)
+    cells = R.reconcile(s, classify_entries(t.bank_entry, t.entry_rule), t.bank_day, t.payment_type)
+    got = R.late_settlements(cells, t.bank_day).collect()
+    assert want
+    assert len(got) == len(want)
+    assert {(r.date, r.type_id): (r.shortfall, r.next_date, r.next_excess, r.covered, r.remaining) for r in got} == want
+    assert all(r.is_settled_late == (r.remaining == 0) for r in got)

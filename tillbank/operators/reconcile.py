@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbank.functions.timestamps import wall_clock
@@ -189,6 +189,37 @@ def weekly_reconciliation(reconciled: DataFrame, tolerance: int = 0) -> DataFram
     )
 
 
+def late_settlements(reconciled: DataFrame, days: DataFrame, tolerance: int = 0) -> DataFrame:
+    """Shortfalls that the next loaded bank day of the same type makes up, fully or in part.
+
+    Only dates with a loaded statement are judged, and each is paired with
+    the next such date, so every excess is set against one shortfall only.
+    One row per short cell whose next loaded day of its type shows an
+    excess: ``covered`` is the part of the shortfall that excess makes up,
+    ``remaining`` what is still missing, and ``is_settled_late`` says the
+    shortfall was made up within ``tolerance`` cents. The window runs per
+    type over one row per loaded day, so a task holds one type's calendar,
+    not its tenders or entries.
+    """
+    loaded = days.where(F.col("date").isNotNull()).select("date").distinct()
+    cells = reconciled.join(loaded, "date")
+    following = F.lead(F.struct("date", "difference")).over(Window.partitionBy("type_id").orderBy("date"))
+    paired = cells.select("date", "type_id", (-F.col("difference")).alias("shortfall"), following.alias("_next"))
+    excess = F.col("_next.difference")
+    covered = F.least(F.col("shortfall"), excess)
+    return (
+        paired.where((F.col("shortfall") > F.lit(tolerance)) & (excess > 0))
+        .select(
+            "date", "type_id", "shortfall",
+            F.col("_next.date").alias("next_date"),
+            excess.alias("next_excess"),
+            covered.alias("covered"),
+            (F.col("shortfall") - covered).alias("remaining"),
+            ((F.col("shortfall") - covered) <= F.lit(tolerance)).alias("is_settled_late"),
+        )
+    )
+
+
 def unpaid_shifts(settled: DataFrame, classified: DataFrame, days: DataFrame) -> DataFrame:
     """Each shift's money that is due on a loaded bank day carrying no entry of its type.
 

@@ -270,6 +270,12 @@ def reconcile_by_week(spark: SparkSession, data_dir: str, start_date=None, end_d
     return R.weekly_reconciliation(_reconciled(Tables(spark, data_dir), start_date, end_date, tolerance), tolerance)
 
 
+def late_settlements(spark: SparkSession, data_dir: str, start_date=None, end_date=None, tolerance: int = 0) -> DataFrame:
+    """Shortfalls made up by an excess on the next loaded bank day of the same type."""
+    t = Tables(spark, data_dir)
+    return R.late_settlements(_reconciled(t, start_date, end_date, tolerance), t.bank_day, tolerance)
+
+
 def unpaid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts whose money is due on a loaded bank day that holds no entry of its type."""
     t = Tables(spark, data_dir)
