@@ -285,3 +285,18 @@ def test_repeated_start_files_matches_sequential_acceptance(spark):
     got = {r.path for r in L.repeated_start_files(rows, stored_df).collect()}
     assert got == _repeats_by_hand(files, stored)
     assert {f"c{i:02d}" for i in range(1, 70, 2)} <= got
+
+
+def test_key_collision_fails_before_writing(spark):
+    t1, t2 = dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 14)
+    # Two different start times given one key by hand, standing in for a hash collision.
+    clash = spark.createDataFrame([(7, t1, "PIX"), (7, t2, "PIX"), (8, t2, None)], "shift_id long, start_time timestamp_ntz, name string")
+    with pytest.raises(ValueError, match="shift_id"):
+        L.check_key_collisions(clash, "shift_id", ["start_time"])
+    # The same natural key repeated under one key, and a null name, are not collisions.
+    fine = spark.createDataFrame([(7, t1, "PIX"), (7, t1, "PIX"), (8, t2, None), (9, None, None)],
+                                 "shift_id long, start_time timestamp_ntz, name string")
+    L.check_key_collisions(fine, "shift_id", ["start_time"])
+    L.check_key_collisions(fine, "shift_id", ["start_time", "name"])
+    with pytest.raises(ValueError, match="tender_id"):
+        L.check_key_collisions(clash.withColumnRenamed("shift_id", "tender_id"), "tender_id", ["start_time", "name"])

@@ -138,6 +138,22 @@ def check_unique_shifts_and_tenders(rows: DataFrame) -> None:
         raise ValueError(f"report batch rejected before writing: {what}")
 
 
+def check_key_collisions(rows: DataFrame, key: str, natural: list[str]) -> None:
+    """Fail before writing when two different natural keys of a batch hash to the same stable key.
+
+    One aggregation with map-side combining: the smallest and largest natural
+    key per stable key differ only on a collision, and only a count reaches
+    the driver. Keys already stored are audited by ``check_constraints``.
+    """
+    nat = F.struct(*natural)
+    clash = (
+        rows.groupBy(key).agg(F.min(nat).alias("_lo"), F.max(nat).alias("_hi"))
+        .where(F.col("_lo") != F.col("_hi")).limit(1).count()
+    )
+    if clash:
+        raise ValueError(f"batch rejected before writing: two different rows share the stable key {key}")
+
+
 # -- settling parsed tender lines -----------------------------------------------------------
 
 def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame,
@@ -242,6 +258,8 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
     }).select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id").persist(StorageLevel.MEMORY_AND_DISK)
+    check_key_collisions(settled, "shift_id", ["start_time"])
+    check_key_collisions(settled, "tender_id", ["start_time", "name"])
     _log_pending(store, new_paths, "report")
     store.append("report_row", settled)
     counts = settled.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
@@ -321,6 +339,8 @@ def load_statement_batch(files: DataFrame, rules: DataFrame, store: Store,
         "statement_id": day_key(F.col("date")),
         "entry_id": entry_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")),
     }).select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id").persist(StorageLevel.MEMORY_AND_DISK)
+    check_key_collisions(classified, "statement_id", ["date"])
+    check_key_collisions(classified, "entry_id", ["date", "name", "value", "occurrence"])
     _log_pending(store, new_paths, "bank")
     store.append("bank_row", classified)
     counts = classified.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
