@@ -154,7 +154,7 @@ def score_toxicity(text: Column, model: SentenceModel | None, *, threshold: floa
             scores, located = [], []
             for raw in batch:
                 text = (raw or b"").decode("utf-8", "replace")
-                odds, starts = model.scores(text) if model else (np.array([-np.inf]), np.zeros(0, int))
+                odds, starts = model.scores(text) if model is not None else (np.array([-np.inf]), np.zeros(0, int))
                 scores.append(noisy_or(odds))
                 located.append(locate(text, odds, starts, threshold) if scores[-1] >= threshold else [])
             yield pd.DataFrame({"score": scores, "sentences": located})
