@@ -161,8 +161,8 @@ def parse_report(content: bytes, cash="RECEBIMENTO DINHEIRO"):
     for k, h in enumerate(headers):
         end = (headers[k + 1] - 1) if k + 1 < len(headers) else len(lines) - 1
         f = lines[h][1]
-        start = f[3].split(" ") if len(f) > 4 else []
-        stop = f[4].split(" ") if len(f) > 4 else []
+        start = f[3].split(" ", 1) if len(f) > 4 else []
+        stop = f[4].split(" ", 1) if len(f) > 4 else []
         sections.append(dict(h=h, end=end, employee=f[0] if f else None,
                              date=start[0] if start else None, start=start[1] if len(start) > 1 else None,
                              stop=stop[1] if len(stop) > 1 else None))

@@ -27,9 +27,9 @@ def local_timestamp(text: Column, fmt: str = LOCAL_TIMESTAMP_FORMAT) -> Column:
 
 def iso_text(ts: Column) -> Column:
     """'yyyy-MM-ddTHH:mm:ss', with '.' and six digits only when microseconds are not zero."""
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+    text = ts.cast("timestamp_ntz").cast("string")
+    base, fraction = F.translate(F.substring(text, 1, 19), " ", "T"), F.substring(text, 21, 6)
+    return F.when(fraction == "", base).otherwise(F.concat(base, F.lit("."), F.rpad(fraction, 6, "0")))
 
 
 def iso_date_text(day: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -311,19 +313,23 @@ def conform_schema(spark: SparkSession, data_dir: str, can_fill: bool = True, ca
 
 # -- seeding ------------------------------------------------------------------------------
 
+SEEDED_TABLES = ("type", "finisher_pattern", "statement_entry_pattern", "rate")
+
+
 def _seed_store_write(store: Store, inserted: DataFrame) -> None:
-    for name in ("type", "finisher_pattern", "statement_entry_pattern", "rate"):
+    for name in SEEDED_TABLES:
         store.append(f"seed_{name}", inserted.where(F.col("table_name") == name))
 
 
 def seed_if_absent(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Seed rows inserted into an empty store: each row whose equal is not already present."""
+    """Seed rows inserted into ``store``: each row whose equal is not already there, so a second run inserts none."""
     from tillbank.operators.seeding import seed_if_absent as pick
     from tillbank.sources.seeds import seed_rows_with_supplied
 
     t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "seed")
-    inserted = pick(seed_rows_with_supplied(t.seed_file))
+    stored = [store.read(f"seed_{name}") for name in SEEDED_TABLES if store.exists(f"seed_{name}")]
+    inserted = pick(seed_rows_with_supplied(t.seed_file), reduce(DataFrame.unionByName, stored) if stored else None)
     written = store.overwrite("seed_inserted", inserted)
     _seed_store_write(store, written)
     return written

@@ -51,7 +51,7 @@ def decoded_text(content: Column, encoding: Column) -> Column:
     """Text of a file in its encoding, with CRLF and lone CR turned into LF."""
     body = F.substring(content, 4, 2147483644)
     text = (
-        F.when(encoding == "utf-8-bom", F.decode(body, "UTF-8"))
+        F.when(encoding == "utf-8-bom", F.make_valid_utf8(body.cast("string")))
         .when(encoding == "utf-8", F.decode(content, "UTF-8"))
         .otherwise(F.decode(content, "ISO-8859-1"))
     )

@@ -64,7 +64,8 @@ def is_header_line(fields: Column) -> Column:
 
 
 def _clock(text: Column, part: int) -> Column:
-    return F.get(F.split(text, " ", -1), part)
+    """The date (0) or the clock (1), parted at the first space; text after the clock stays with it and makes it invalid."""
+    return F.get(F.split(text, " ", 2), part)
 
 
 def report_lines(files: DataFrame, cash_tender: str = CASH_TENDER) -> DataFrame:

@@ -38,12 +38,17 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
+#: A century: Spark skips files this much older than the newest one, and late files must be read whenever they arrive.
+MAX_FILE_AGE = "36500d"
+
+
 def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None,
                 archive_dir: str | None = None) -> DataFrame:
     """New files below ``inbox`` as (path, modification_time, length, content), oldest first."""
     reader = (
         spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true").option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
