@@ -20,13 +20,13 @@ banner 5
 BRUNO;;;17/04/2025 14:00:05;18/04/2025 00:10:00;;;;;;
 ;Finalizadora;;;Total;Dinheiro;;;;;
 ;RECEBIMENTO DINHEIRO;;;999,99;500,00;;;;;
-;VISA CRÉDITO;;;1.000,00;;;;;;
+;NOVA CRÉDITO;;;1.000,00;;;;;;
 ;Total;;;1.500,00;;;;;;
 ANA;;;17/04/2025 06:00:00;17/04/2025 14:00:00;;;;;;
 ;Finalizadora;;;Total;Dinheiro;;;;;
 ;RECEBIMENTO DINHEIRO;;;999,99;1.200,00;;;;;
-;VISA DEBITO;;;200,00;;;;;;
-;PRAZO;;;70,00;;;;;;
+;NOVA DEBITO;;;200,00;;;;;;
+;FIADO;;;70,00;;;;;;
 ;VALE;;;10,00;;;;;;
 ;Total;;;1.480,00;;;;;;
 footer 1
@@ -35,13 +35,11 @@ footer 2
 STATEMENT = """Data;Histórico;Valor
 17/04/2025;DEPÓSITO EM CONTA;1.200,00
 22/04/2025;DEPÓSITO EM CONTA;490,00
-22/04/2025;VENDAS CARTAO TIPO DEBITO CIELO-VISA;198,70
+22/04/2025;REPASSE NOVA DEBITO;198,70
 22/04/2025;TRANSFERÊNCIA;30,00
 22/04/2025;TARIFA;-12,50
 """
-TYPES = ["cash", "revenue", "usage_and_consumption", "installment", "pix", "card.debit.visa", "card.debit.master",
-         "card.debit.elo", "card.credit.visa", "card.credit.master", "card.credit.elo", "card.credit.hipercard",
-         "card.credit.amex", "income", "outcome"]
+TYPES = ["cash", "on_account", "card.debit.nova", "card.credit.nova", "transfer", "income", "outcome"]
 MTIME = dt.datetime(2025, 4, 23, 6, 0)
 
 
@@ -52,17 +50,17 @@ def _files(spark, items):
 
 def _dims(spark):
     rules = spark.createDataFrame([
-        (1, "cash", "^RECEBIMENTO DINHEIRO$", 0), (2, "installment", "^PRAZO$", None),
-        (3, "card.credit.visa", "^VISA CR[EÉ]DITO$", 30), (4, "card.debit.visa", "^VISA D[EÉ]BITO$", 1),
+        (1, "cash", "^RECEBIMENTO DINHEIRO$", 0), (2, "on_account", "^FIADO$", None),
+        (3, "card.credit.nova", "^NOVA CR.DITO$", 30), (4, "card.debit.nova", "^NOVA DEBITO$", 1),
     ], "id long, type_id string, pattern string, payment_interval int")
     rates = spark.createDataFrame([
-        (1, "card.credit.visa", 0.0128, dt.datetime(2025, 3, 19)), (2, "card.debit.visa", 0.0065, dt.datetime(2025, 3, 19)),
+        (1, "card.credit.nova", 0.0128, dt.datetime(2025, 3, 19)), (2, "card.debit.nova", 0.0065, dt.datetime(2025, 3, 19)),
     ], "id long, type_id string, rate double, start_time timestamp_ntz")
     holidays = spark.createDataFrame([(dt.date(2025, 4, 18), "sexta-feira santa"), (dt.date(2025, 4, 21), "abril")],
                                      "day date, name string")
     erules = spark.createDataFrame([
-        (1, "cash", "^DEPÓSITO", r"^\d+$"), (2, "pix", "^TRANSFERENCIA", r"^\d+$"),
-        (3, "card.debit.visa", "^VENDAS CARTAO TIPO DEBITO.*CIELO-VISA", r"^\d+$"),
+        (1, "cash", "^DEPÓSITO", r"^\d+$"), (2, "transfer", "^TED ", r"^\d+$"),
+        (3, "card.debit.nova", "^REPASSE NOVA DEBITO", r"^\d+$"),
         (4, "income", None, r"^\d+$"), (5, "outcome", None, r"^-\d+$"),
     ], "id long, type_id string, pattern string, value_pattern string")
     types = spark.createDataFrame([(t,) for t in TYPES], "id string")
@@ -77,11 +75,11 @@ def _encode(text, encoding, crlf):
 
 WANT_REPORT = {
     (0, "ANA", "RECEBIMENTO DINHEIRO", 120000, "cash", dt.date(2025, 4, 17), 120000),
-    (0, "ANA", "VISA DEBITO", 20000, "card.debit.visa", dt.date(2025, 4, 22), 19870),
-    (0, "ANA", "PRAZO", 7000, "installment", None, 7000),
+    (0, "ANA", "NOVA DEBITO", 20000, "card.debit.nova", dt.date(2025, 4, 22), 19870),
+    (0, "ANA", "FIADO", 7000, "on_account", None, 7000),
     (0, "ANA", "VALE", 1000, None, None, None),
     (1, "BRUNO", "RECEBIMENTO DINHEIRO", 50000, "cash", dt.date(2025, 4, 22), 50000),
-    (1, "BRUNO", "VISA CRÉDITO", 100000, "card.credit.visa", dt.date(2025, 5, 19), 98720),
+    (1, "BRUNO", "NOVA CRÉDITO", 100000, "card.credit.nova", dt.date(2025, 5, 19), 98720),
 }
 
 
@@ -109,13 +107,13 @@ def test_reconcile_fixture(spark):
     days = lines.select(F.col("statement_id").alias("id"), "date").distinct()
     entries = classify_entries(lines, erules)
     out = R.reconcile(settled, entries, days, types, "2025-04-17", "2025-04-22").collect()
-    assert len(out) == 90
+    assert len(out) == 6 * len(TYPES)
     nonzero = {(r.date, r.type_id, r.expected, r.received, r.difference, r.is_verified)
                for r in out if r.expected or r.received}
     assert nonzero == {
         (dt.date(2025, 4, 17), "cash", 120000, 120000, 0, True),
         (dt.date(2025, 4, 22), "cash", 50000, 49000, -1000, False),
-        (dt.date(2025, 4, 22), "card.debit.visa", 19870, 19870, 0, True),
+        (dt.date(2025, 4, 22), "card.debit.nova", 19870, 19870, 0, True),
         (dt.date(2025, 4, 22), "income", 0, 3000, 3000, False),
         (dt.date(2025, 4, 22), "outcome", 0, -1250, -1250, False),
     }
@@ -201,15 +199,6 @@ def test_file_pipeline_matches_row_by_row_parser(spark, data_root, folder):
     assert all(brute.decode(bytes(c)) == decoded[p] for p, c in rep + bank)
 
 
-def test_batch_with_a_repeated_tender_fails_before_writing(spark):
-    rules, rates, holidays, _, _ = _dims(spark)
-    twice = REPORT.replace(";PRAZO;;;70,00;;;;;;\n", ";PRAZO;;;70,00;;;;;;\n;PRAZO;;;1,00;;;;;;\n")
-    store = Store.fresh(spark, "test-unique")
-    with pytest.raises(ValueError):
-        L.load_reports(_files(spark, [("x", twice.encode())]), rules, rates, holidays, store)
-    assert not store.exists("report_row")
-
-
 def test_copy_arriving_in_a_later_load_repeats_a_stored_shift(spark):
     rules, rates, holidays, _, _ = _dims(spark)
     store = Store.fresh(spark, "test-later-copy")
@@ -240,7 +229,7 @@ def test_file_left_pending_by_a_crashed_batch(spark):
     loaded.unpersist()
     assert {r.path for r in store.read("report_row").collect()} == {"written", "lost"}
     assert store.read("report_row").count() == 12
-    assert {r.path: r.status for r in L.file_log(store).collect()} == {"lost": "loaded"}
+    assert {r.path: r.status for r in L.file_log(store).collect()} == {"written": "loaded", "lost": "loaded"}
 
 
 def test_rows_for_keys_matches_a_plain_filter(spark):

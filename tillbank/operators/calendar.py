@@ -54,6 +54,12 @@ class BusinessCalendar:
             rows = None
         self.mapping = None if rows is None else {r.day: r.business_day for r in rows}
 
+    def longest_roll(self) -> int:
+        """Most days that a date can move: over a weekend and then past a run of holidays."""
+        if self.mapping is None:
+            return 2 + (self.rolls.agg(F.max(F.datediff("business_day", "day"))).first()[0] or 0)
+        return 2 + max(((end - day).days for day, end in self.mapping.items()), default=0)
+
     def roll(self, day: Column) -> Column:
         """Roll ``day`` forward to a working day, as an expression (small calendars)."""
         if self.mapping is None:

@@ -80,7 +80,7 @@ def payment_types(types: DataFrame) -> list[str]:
     return sorted(r.id for r in rows)
 
 
-def _as_date(value) -> Column:
+def as_date(value) -> Column:
     if value is None:
         return F.lit(None).cast("date")
     if isinstance(value, str):
@@ -105,14 +105,14 @@ def date_bounds(day_totals: DataFrame, days: DataFrame, start_date=None, end_dat
     ``payment_date`` column).
     """
     if start_date is not None and end_date is not None:
-        return day_totals.sparkSession.range(1).select(_as_date(start_date).alias("start_date"), _as_date(end_date).alias("end_date"))
+        return day_totals.sparkSession.range(1).select(as_date(start_date).alias("start_date"), as_date(end_date).alias("end_date"))
     pay = day_totals.where(F.col("payment_date").isNotNull()).groupBy().agg(
         F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
     bank = days.groupBy().agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
     both = pay.unionByName(bank).groupBy().agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     return both.select(
-        (F.col("lo") if start_date is None else _as_date(start_date)).alias("start_date"),
-        (F.col("hi") if end_date is None else _as_date(end_date)).alias("end_date"),
+        (F.col("lo") if start_date is None else as_date(start_date)).alias("start_date"),
+        (F.col("hi") if end_date is None else as_date(end_date)).alias("end_date"),
     )
 
 
@@ -131,7 +131,7 @@ def grid_from_bounds(bounds: DataFrame, type_ids: list[str]) -> DataFrame:
 
 def verification_grid(types: DataFrame, start_date="2023-01-01", end_date="2025-12-31") -> DataFrame:
     """Every day of an inclusive range paired with every payment type."""
-    bounds = types.sparkSession.range(1).select(_as_date(start_date).alias("start_date"), _as_date(end_date).alias("end_date"))
+    bounds = types.sparkSession.range(1).select(as_date(start_date).alias("start_date"), as_date(end_date).alias("end_date"))
     return grid_from_bounds(bounds, payment_types(types))
 
 
@@ -262,6 +262,26 @@ def cell_id(date: Column, type_id: Column) -> Column:
     return F.xxhash64(F.lit("verification"), date.cast("string"), type_id)
 
 
+def in_range(date: Column, start_date=None, end_date=None) -> Column:
+    """Whether ``date`` lies in an inclusive range; a bound of None leaves that side open."""
+    after = F.lit(True) if start_date is None else date >= as_date(start_date)
+    return after if end_date is None else after & (date <= as_date(end_date))
+
+
+def cell_in_range(date: str, start_date, end_date) -> Column:
+    """The cell key of a row's ``date`` column and type; null without either or outside the range."""
+    inside = F.col("type_id").isNotNull() & in_range(F.col(date), start_date, end_date)
+    return F.when(inside, cell_id(F.col(date), F.col("type_id")))
+
+
+def verification_rows(cells: DataFrame, verified_on) -> DataFrame:
+    """Reconciled cells in the layout of the stored verification table, stamped with the check time."""
+    return cells.select(
+        cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
+        wall_clock(verified_on).alias("verified_on"), "is_verified",
+    )
+
+
 def resolve_bounds(settled: DataFrame, days: DataFrame, start_date=None, end_date=None) -> tuple:
     """The range as two Python dates (one small aggregate when a bound is not given)."""
     row = date_bounds(settled.select("payment_date"), days, start_date, end_date).first()
@@ -273,14 +293,8 @@ def link_members(settled: DataFrame, classified: DataFrame, start_date, end_date
     tenders = settled.select(F.lit("tender").alias("side"), F.col("id").alias("member_id"), F.col("payment_date").alias("date"), "type_id")
     entries = classified.select(F.lit("entry").alias("side"), F.col("id").alias("member_id"), "date", "type_id")
     both = tenders.unionByName(entries)
-    in_cell = (
-        F.col("type_id").isNotNull() & F.col("date").isNotNull()
-        & (F.col("date") >= _as_date(start_date)) & (F.col("date") <= _as_date(end_date))
-    )
-    return both.select(
-        "side", "member_id", "date", "type_id", F.coalesce(in_cell, F.lit(False)).alias("in_cell"),
-        F.when(in_cell, cell_id(F.col("date"), F.col("type_id"))).alias("verification_id"),
-    )
+    cell = cell_in_range("date", start_date, end_date)
+    return both.select("side", "member_id", "date", "type_id", cell.isNotNull().alias("in_cell"), cell.alias("verification_id"))
 
 
 def verification_totals(

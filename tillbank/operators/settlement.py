@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from tillbank.config import CASH_TYPE
 from tillbank.functions.timestamps import wall_clock
 from tillbank.operators.calendar import BusinessCalendar
-from tillbank.operators.rules import classify_tenders
+from tillbank.operators.rules import classify_tenders, tender_rules
 from tillbank.session import collect_dimension
 
 
+#: Decimals of an exact rate: with 19 digits of cents they fill the 38 that a product can have.
+EXACT_RATE = "decimal(18,17)"
+
+
 @dataclass(frozen=True)
 class Rate:
     id: int
@@ -56,32 +60,23 @@ def _exact(rate: float) -> Decimal:
     return Decimal(repr(float(rate)))
 
 
-def _rate_literal(value: float, exact: bool, scale: int) -> Column:
-    if exact:
-        return F.lit(_exact(value)).cast(f"decimal({scale + 2},{scale})")
-    return F.lit(float(value))
-
-
-def _scale(rows: list[Rate]) -> int:
-    exps = [-_exact(r.rate).as_tuple().exponent for r in rows]
-    return max([0, *exps]) if exps else 0
+def _rate_literal(value: float, exact: bool) -> Column:
+    return F.lit(_exact(value)).cast(EXACT_RATE) if exact else F.lit(float(value))
 
 
 def latest_rate_column(type_id: Column, rows: list[Rate], exact: bool = False) -> Column:
     """The latest rate of ``type_id`` as an expression; 0 when the type has no rate."""
     best = _latest_by_type(rows)
-    scale = min(_scale(rows), 16)
-    zero = _rate_literal(0.0, exact, scale)
+    zero = _rate_literal(0.0, exact)
     if not best:
         return zero
-    lookup = F.create_map(*[x for t, r in sorted(best.items()) for x in (F.lit(t), _rate_literal(r.rate, exact, scale))])
+    lookup = F.create_map(*[x for t, r in sorted(best.items()) for x in (F.lit(t), _rate_literal(r.rate, exact))])
     return F.coalesce(F.try_element_at(lookup, type_id), zero)
 
 
 def as_of_rate_column(type_id: Column, at: Column, rows: list[Rate], exact: bool = False) -> Column:
     """The rate of ``type_id`` in force at ``at``: greatest start time not after it; 0 before any."""
-    scale = min(_scale(rows), 16)
-    zero = _rate_literal(0.0, exact, scale)
+    zero = _rate_literal(0.0, exact)
     by_type: dict[str, list[Rate]] = defaultdict(list)
     for r in rows:
         by_type[r.type_id].append(r)
@@ -89,7 +84,7 @@ def as_of_rate_column(type_id: Column, at: Column, rows: list[Rate], exact: bool
     for t in sorted(by_type):
         for r in sorted(by_type[t], key=lambda x: (x.start_time, x.id), reverse=True):
             cond = (type_id == F.lit(t)) & (at >= wall_clock(r.start_time))
-            value = _rate_literal(r.rate, exact, scale)
+            value = _rate_literal(r.rate, exact)
             expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return zero if expr is None else expr.otherwise(zero)
 
@@ -102,7 +97,7 @@ def net_value(value: Column, rate: Column, exact: bool = False) -> Column:
     Exact mode computes value * (1 - rate) in decimals.
     """
     if exact:
-        return (value.cast("decimal(19,0)") * (F.lit(1).cast("decimal(1,0)") - rate)).cast("long")
+        return (value.cast("decimal(19,0)") * (F.lit(1).cast("decimal(1,0)") - rate).cast(EXACT_RATE)).cast("long")
     return (((value.cast("double") / F.lit(100.0)) * (F.lit(1.0) - rate)) * F.lit(100.0)).cast("long")
 
 
@@ -112,6 +107,22 @@ def due_date(sale_date: Column, interval: Column, type_id: Column, shift: Column
     return F.when(interval.isNotNull(), F.date_add(sale_date, (interval + late_cash).cast("int")))
 
 
+def shifts_due_between(shifts: DataFrame, rules: DataFrame, calendar: BusinessCalendar, start_date=None, end_date=None) -> DataFrame:
+    """Shifts whose tenders can be due in an inclusive range; a bound of None leaves that side open.
+
+    Money is due at the earliest after the shortest term, and at the latest after the longest term, a late-cash
+    day and the longest roll. Both bounds are literals, so they reach the scan of the shifts.
+    """
+    terms = [r.payment_interval for r in tender_rules(rules) if r.payment_interval is not None] or [0]
+    if start_date is not None:
+        first = F.date_sub(F.lit(start_date).cast("date"), max(terms) + 1 + calendar.longest_roll())
+        shifts = shifts.where(F.col("start_time") >= first.cast("timestamp_ntz"))
+    if end_date is not None:
+        end = F.date_add(F.lit(end_date).cast("date"), 1 - min(terms))
+        shifts = shifts.where(F.col("start_time") < end.cast("timestamp_ntz"))
+    return shifts
+
+
 def with_shift(tenders: DataFrame, shifts: DataFrame, how: str = "inner") -> DataFrame:
     """Give each tender its shift number and start time (equi-join on report_id)."""
     s = shifts.select(F.col("id").alias("report_id"), "shift", "start_time")

@@ -11,7 +11,7 @@ from tillbank.functions.amounts import amounts_to_cents as cents_of
 from tillbank.functions.timestamps import local_date, local_timestamp
 from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
-from tillbank.plans.settlement_jobs import _store_reconciliation
+from tillbank.plans.settlement_jobs import store_cells
 from tillbank.plans.store import Store
 from tillbank.sources import files as FS
 from tillbank.sources import reports as RP
@@ -221,7 +221,7 @@ def reconcile_store(store: Store, types: DataFrame, start_date=None, end_date=No
     entries = store.read("bank_row").select(F.col("entry_id").alias("id"), "statement_id", "type_id", "value")
     days = L.stored_days(store)
     result = R.reconcile(settled, entries, days, types, start_date, end_date)
-    return _store_reconciliation(store, result, verified_on)
+    return store_cells(store, result, verified_on)
 
 
 def load_all(spark: SparkSession, data_dir: str, store: Store | None = None, verified_on=None) -> DataFrame:

@@ -1,10 +1,10 @@
 """Loading raw report and bank files into the store, all or nothing per file.
 
 Steps for reports: skip files already in the file log, decode, parse and
-quarantine per file (no shuffle), drop files that repeat a shift start of an
-accepted earlier file, settle the tender lines, give every shift and tender a
-stable key, check the unique keys, write the shift and tender tables, and
-only then log (archive) the consumed files. Bank files follow the same path,
+quarantine per file, reject files that repeat a start or a tender within
+themselves, drop files that repeat a shift start of an accepted earlier file,
+settle the tender lines, give every shift and tender a stable key, write the
+shift and tender tables, and only then log the consumed files. Bank files follow the same path,
 with identical lines numbered so that their keys stay distinct.
 """
 
@@ -124,18 +124,17 @@ def _acceptance_round(conf: DataFrame, state: DataFrame) -> DataFrame:
     return state.join(decided, "path", "left").select("path", "ord", F.coalesce("new", "status").alias("status"))
 
 
-def check_unique_shifts_and_tenders(rows: DataFrame) -> None:
-    """Fail before writing when two shifts share a start time or a shift has the same tender twice.
+def inconsistent_files(rows: DataFrame) -> DataFrame:
+    """Files in which two shifts share a start time or a shift has the same tender twice: (path, reason).
 
-    Both checks are aggregations with map-side combining; only a count
-    reaches the driver.
+    One aggregation per file and start time; a task holds the tender names of one start time at a time.
     """
-    shifts = rows.select("path", "shift", "start_time").distinct()
-    dup_start = shifts.groupBy("start_time").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
-    dup_tender = rows.groupBy("start_time", "name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").limit(1).count()
-    if dup_start or dup_tender:
-        what = "two shifts share a start time" if dup_start else "a shift has the same tender twice"
-        raise ValueError(f"report batch rejected before writing: {what}")
+    starts = rows.groupBy("path", "start_time").agg(
+        (F.min("section_no") != F.max("section_no")).alias("shared"),
+        (F.count("name") > F.size(F.collect_set("name"))).alias("repeated"),
+    )
+    return starts.where("shared or repeated").groupBy("path").agg(
+        F.when(F.max("shared"), "two shifts share a start time").otherwise("a shift has the same tender twice").alias("reason"))
 
 
 def check_key_collisions(rows: DataFrame, key: str, natural: list[str]) -> None:
@@ -196,21 +195,31 @@ def file_log(store: Store, kind: str | None = None) -> DataFrame:
 def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame:
     """Files of this batch that no earlier batch finished.
 
-    Only the file log is read. A file logged as pending but never finished
-    belongs to a batch that died; it counts as done only if that batch's rows
-    reached the row table, which is checked for those few paths alone.
+    A file logged as pending but never finished belongs to a batch that died. Its rows were written whole or
+    not at all, so it counts as loaded if any of them is stored, and then gets the final log entry it lacks.
     """
     if not store.exists(FILE_LOG):
         return files
     paths = files.select("path")
     log = store.read(FILE_LOG).where(F.col("kind") == kind).join(paths, "path", "left_semi")
-    finished = log.where(F.col("status") != PENDING).select("path")
+    finished = log.where(F.col("status") != PENDING).select("path").distinct()
     pending = log.where(F.col("status") == PENDING).select("path").join(finished, "path", "left_anti").distinct()
-    done = finished
     if not pending.isEmpty() and store.exists(rows_table):
-        written = store.read(rows_table).select("path").join(pending, "path", "left_semi").distinct()
-        done = done.unionByName(written)
-    return files.join(done.distinct(), "path", "left_anti")
+        written = store.read(rows_table).join(pending, "path", "left_semi").groupBy("path").agg(
+            F.count(F.lit(1)).alias("n_rows")).checkpoint()
+        store.append(FILE_LOG, written.select(
+            "path", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
+            F.lit(None).cast("string").alias("reason"), "n_rows"))
+        finished = finished.unionByName(written.select("path"))
+    return files.join(finished, "path", "left_anti")
+
+
+def rows_of_finished_files(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame | None:
+    """Stored rows of those ``files`` that an earlier run of the same batch began or finished; None without any."""
+    if not store.exists(FILE_LOG) or not store.exists(rows_table):
+        return None
+    known = store.read(FILE_LOG).where(F.col("kind") == kind).select("path").join(files.select("path"), "path", "left_semi")
+    return None if known.isEmpty() else store.read(rows_table).join(known.distinct(), "path", "left_semi")
 
 
 def _log_pending(store: Store, new: DataFrame, kind: str) -> None:
@@ -220,10 +229,6 @@ def _log_pending(store: Store, new: DataFrame, kind: str) -> None:
         F.lit(None).cast("string").alias("reason"), F.lit(0).cast("long").alias("n_rows")))
 
 
-def _log_schema():
-    return "path string, kind string, status string, reason string, n_rows bigint"
-
-
 REPORT_ROW_COLUMNS = ["path", "line_no", "shift", "employee", "start_time", "end_time", "name", "value",
                       "type_id", "payment_date", "payment_value"]
 BANK_ROW_COLUMNS = ["path", "line_no", "date", "name", "value", "type_id"]
@@ -249,11 +254,12 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
     rows = typed_report_rows(lines).checkpoint()
     verdicts = file_verdicts(lines).checkpoint()
     lines.unpersist()
+    faults = inconsistent_files(rows).checkpoint()
+    rows = rows.join(faults, "path", "left_anti")
     stored_starts = (rows_for_keys(store.read("report_row").select("start_time"), rows, "start_time")
                      if store.exists("report_row") else None)
     repeats = repeated_start_files(rows, stored_starts)
     accepted = rows.join(repeats, "path", "left_anti")
-    check_unique_shifts_and_tenders(accepted)
     settled = settle_report_rows(accepted, rules, rates, holidays).withColumns({
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
@@ -263,7 +269,8 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
     _log_pending(store, new_paths, "report")
     store.append("report_row", settled)
     counts = settled.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
-    rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
+    rejected = verdicts.where(F.col("reason").isNotNull()).unionByName(faults).select(
+        "path", F.lit("rejected").alias("status"), "reason")
     dup = repeats.select("path", F.lit("duplicate").alias("status"), F.lit("repeats the start time of an earlier shift").alias("reason"))
     log = (
         new_paths

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbank.functions.amounts import format_amounts
-from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso, wall_clock
+from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso
 from tillbank.operators import reconcile as R
 from tillbank.operators import settlement as S
-from tillbank.operators.calendar import roll_business_day as roll_dates
+from tillbank.operators.calendar import BusinessCalendar, roll_business_day as roll_dates
 from tillbank.operators.rules import classify_entries, classify_finishers as classify_names, classify_tenders, rule_matches
+from tillbank.plans.loading import rows_for_keys
 from tillbank.plans.store import Store
+from tillbank.session import ensure_checkpoint_dir
 from tillbank.sources.tables import Tables
 
 
@@ -61,13 +63,20 @@ SELECT 'day', id, CAST(date AS TIMESTAMP), strftime(date, '%Y-%m-%d'), CAST(date
 """
 
 
-def _settled(t: Tables, **kw) -> DataFrame:
-    return S.settle(t.tender_total, t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday, **kw)
+def _settled(t: Tables, start_date=None, end_date=None, **kw) -> DataFrame:
+    """Settled tenders; given a range, those of every shift whose money can be due in it."""
+    calendar = BusinessCalendar(t.bank_holiday)
+    shifts = S.shifts_due_between(t.shift_report, t.tender_rule, calendar, start_date, end_date)
+    return S.settle(t.tender_total, shifts, t.tender_rule, t.fee_rate, t.bank_holiday, calendar=calendar, **kw)
 
 
-def _classified(t: Tables) -> DataFrame:
-    """Entries with their type, without the per-row day join (aggregations join days later)."""
-    return classify_entries(t.bank_entry, t.entry_rule)
+def _classified(t: Tables, start_date=None, end_date=None) -> DataFrame:
+    """Entries (of the bank days in a given range) with their type; aggregations join the days later."""
+    entries = t.bank_entry
+    if start_date is not None or end_date is not None:
+        days = t.bank_day.where(R.in_range(F.col("date"), start_date, end_date))
+        entries = rows_for_keys(entries, days.select(F.col("id").alias("statement_id")), "statement_id")
+    return classify_entries(entries, t.entry_rule)
 
 
 # -- settlement -----------------------------------------------------------------
@@ -211,27 +220,18 @@ def expected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reconciliation ---------------------------------------------------------------
 
 def _reconciled(t: Tables, start_date=None, end_date=None, tolerance: int = 0, **kw) -> DataFrame:
-    return R.reconcile(_settled(t, **kw), _classified(t), t.bank_day, t.payment_type, start_date, end_date, tolerance)
-
-
-def replace_cells(store: Store, cells: DataFrame, start_date, end_date) -> DataFrame:
-    """Replace the verification rows of [start_date, end_date]; rows outside the range stay."""
-    old = store.read("verification")
-    keep = old.where(~F.col("date").between(F.lit(start_date), F.lit(end_date)) | F.col("date").isNull())
-    new = cells.select("id", "type_id", "date", "verified_on", "is_verified")
-    return store.overwrite("verification", keep.unionByName(new))
-
-
-def _store_reconciliation(store: Store, result: DataFrame, verified_on) -> DataFrame:
-    written = store.overwrite("reconciliation", result)
-    span = written.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if span.lo is not None:
-        cells = written.select(
-            R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-            wall_clock(verified_on).alias("verified_on"), "is_verified",
-        )
-        replace_cells(store, cells, span.lo, span.hi)
-    return written
+    settled, classified = _settled(t, start_date, end_date, **kw), _classified(t, start_date, end_date)
+    return R.reconcile(settled, classified, t.bank_day, t.payment_type, start_date, end_date, tolerance)
+
+
+def store_cells(store: Store, result: DataFrame, verified_on) -> DataFrame:
+    """Replace the stored cells and verification rows of the result's days; those of other days stay as they are."""
+    ensure_checkpoint_dir(store.spark)
+    cells = result.checkpoint()
+    dates = cells.select("date").distinct()
+    store.replace_days("reconciliation", cells, dates)
+    store.replace_days("verification", R.verification_rows(cells, verified_on), dates)
+    return cells
 
 
 def reconcile(spark: SparkSession, data_dir: str, start_date=None, end_date=None, store: Store | None = None,
@@ -240,7 +240,7 @@ def reconcile(spark: SparkSession, data_dir: str, start_date=None, end_date=None
     t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "reconcile")
     verified_on = verified_on or dt.datetime.now().replace(microsecond=0)
-    return _store_reconciliation(store, _reconciled(t, start_date, end_date, **kw), verified_on)
+    return store_cells(store, _reconciled(t, start_date, end_date, **kw), verified_on)
 
 
 def reconcile_exact(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
@@ -298,7 +298,7 @@ def verification_status(spark: SparkSession, data_dir: str, start_date=None, end
 def verification_totals(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Gross tender value and entry value of every cell's members."""
     t = Tables(spark, data_dir)
-    return R.verification_totals(_settled(t), _classified(t), t.bank_day, t.payment_type, start_date, end_date)
+    return R.verification_totals(_settled(t, start_date, end_date), _classified(t, start_date, end_date), t.bank_day, t.payment_type, start_date, end_date)
 
 
 def link_members(spark: SparkSession, data_dir: str, start_date=None, end_date=None, store: Store | None = None) -> DataFrame:
@@ -310,13 +310,9 @@ def link_members(spark: SparkSession, data_dir: str, start_date=None, end_date=N
     ))
     classified = store.overwrite("classified_entry", R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule))
     lo, hi = R.resolve_bounds(settled, t.bank_day, start_date, end_date)
-    members = R.link_members(settled, classified, lo, hi)
-    linked = store.overwrite("member", members)
-    keys = linked.select("side", F.col("member_id").alias("id"), "verification_id")
-    store.overwrite("tender_total", settled.join(
-        keys.where(F.col("side") == "tender").drop("side"), "id", "left"))
-    store.overwrite("bank_entry", classified.join(
-        keys.where(F.col("side") == "entry").drop("side"), "id", "left"))
+    linked = store.overwrite("member", R.link_members(settled, classified, lo, hi))
+    store.overwrite("tender_total", settled.withColumn("verification_id", R.cell_in_range("payment_date", lo, hi)))
+    store.overwrite("bank_entry", classified.withColumn("verification_id", R.cell_in_range("date", lo, hi)))
     return linked.select("side", "member_id", "date", "type_id", "in_cell")
 
 
@@ -326,15 +322,8 @@ def store_verifications(spark: SparkSession, data_dir: str, start_date=None, end
     verified_on = verified_on or dt.datetime.now().replace(microsecond=0)
     store = store or Store.fresh(spark, "verify")
     t = Tables(spark, data_dir)
-    r = store.overwrite("reconciliation", _reconciled(t, start_date, end_date))
-    span = r.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    cells = r.select(
-        R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-        wall_clock(verified_on).alias("verified_on"), "is_verified",
-    )
-    if span.lo is None:
-        return store.read("verification")
-    return replace_cells(store, cells, span.lo, span.hi)
+    store_cells(store, _reconciled(t, start_date, end_date), verified_on)
+    return store.read("verification")
 
 
 def insert_with_defaults(spark: SparkSession, data_dir: str, now=None, store: Store | None = None) -> DataFrame:

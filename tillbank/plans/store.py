@@ -1,14 +1,18 @@
 """A folder of Parquet tables that jobs read, append to and rewrite.
 
-Each table lives in ``<root>/<name>/v=<n>/``. Appends go into the current
-version through Spark's commit protocol; a rewrite (update, delete, replace)
-writes the next version beside it and never over a path being read. Readers
-take the highest version that has a ``_SUCCESS`` marker, so a rewrite that
-dies half-way is invisible. One writer per store is assumed.
+Each table lives in ``<root>/<name>/v=<n>/``, with one folder per written
+batch. An append adds a batch to the current version; a rewrite (update,
+delete, replace) starts the next version beside it and never writes over a
+path being read. Readers take the batches with a ``_SUCCESS`` marker of the
+highest version that has any, so a write that dies half-way is invisible.
+One writer per store is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,51 +36,46 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, name: str) -> list[int]:
-        p, fs = self._fs(f"{self.root}/{name}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            leaf = st.getPath().getName()
-            if st.isDirectory() and leaf.startswith("v="):
-                marker, mfs = self._fs(f"{st.getPath().toString()}/_SUCCESS")
-                if mfs.exists(marker):
-                    out.append(int(leaf[2:]))
-        return sorted(out)
-
-    def _version_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/v={version:010d}"
+    def _published(self, name: str) -> tuple[int, list[str]]:
+        """The current version of a table (0: none) and the folders of its complete batches."""
+        pattern, fs = self._fs(f"{self.root}/{name}/v=*/*/_SUCCESS")
+        batches = defaultdict(list)
+        for marker in fs.globStatus(pattern) or []:
+            folder = marker.getPath().getParent()
+            batches[int(folder.getParent().getName()[2:])].append(folder.toString())
+        version = max(batches, default=0)
+        return version, sorted(batches[version])
+
+    def _new_batch(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version:010d}/{uuid.uuid4().hex}"
 
     # -- tables --------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return bool(self._published(name)[0])
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of ``name``; empty with its declared schema when never written."""
-        versions = self._versions(name)
-        if versions:
-            return self.spark.read.parquet(self._version_path(name, versions[-1]))
+        batches = self._published(name)[1]
+        if batches:
+            return self.spark.read.parquet(*batches)
         schema = schema or STORED_SCHEMAS.get(name)
         if schema is None:
             raise KeyError(f"table {name!r} is not in the store and has no declared schema")
         return self.spark.createDataFrame([], schema)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the current version in one Spark job."""
-        versions = self._versions(name)
-        path = self._version_path(name, versions[-1] if versions else 1)
-        df.write.mode("append").parquet(path)
+        """Add rows to the current version as one batch: all of them are seen, or none."""
+        df.write.parquet(self._new_batch(name, max(1, self._published(name)[0])))
         return self.read(name)
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Make ``df`` the table's rows by writing the next version."""
-        versions = self._versions(name)
-        nxt = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self._version_path(name, nxt))
+        df.write.parquet(self._new_batch(name, self._published(name)[0] + 1))
         return self.read(name)
 
-    def append_many(self, batches: dict[str, DataFrame]) -> None:
-        """Write several tables for one load; callers validate every batch first."""
-        for name, df in batches.items():
-            self.append(name, df)
+    def replace_days(self, name: str, rows: DataFrame, dates: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's rows of ``dates`` (one column ``date``); rows of other days stay as they are."""
+        if self.exists(name):
+            others = self.read(name).join(dates, "date", "left_anti")
+            rows = others.select(*rows.columns).unionByName(rows)
+        return self.overwrite(name, rows)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbank.functions.timestamps import wall_clock
 from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
 from tillbank.plans.store import Store
@@ -99,34 +98,31 @@ def reconcile_days(store: Store, types: DataFrame, touched: DataFrame, verified_
     )
     diff = F.col("received") - F.col("expected")
     cells = out.select("*", diff.alias("difference"), (diff == 0).alias("is_verified"))
-    old = store.read("reconciliation") if store.exists("reconciliation") else None
-    if old is not None:
-        cells = old.join(dates, "date", "left_anti").unionByName(cells)
-    written = store.overwrite("reconciliation", cells)
-    ver = written.select(
-        R.cell_id(F.col("date"), F.col("type_id")).alias("id"), "type_id", "date",
-        wall_clock(verified_on).alias("verified_on"), "is_verified",
-    )
-    store.overwrite("verification", ver)
+    cells = cells.checkpoint()
+    store.replace_days("reconciliation", cells, dates)
+    store.replace_days("verification", R.verification_rows(cells, verified_on), dates)
 
 
 def ingest_batch(kind: str, store: Store, tables: dict, root: str, reconcile: bool = False, verified_on=None):
     """A ``foreachBatch`` function that loads one micro-batch of files of ``kind``.
 
-    The days to reconcile again are read off the rows the batch itself wrote.
+    The days to reconcile again are read off the rows the batch itself wrote. A replayed batch, whose first
+    run may have stopped before that, takes its files' stored rows as well.
     """
+    table, date_col = ("report_row", "payment_date") if kind == "report" else ("bank_row", "date")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         files = relative_paths(batch, root)
+        earlier = L.rows_of_finished_files(files, store, kind, table) if reconcile else None
         if kind == "report":
             rows = L.load_report_batch(files, tables["tender_rule"], tables["fee_rate"], tables["bank_holiday"], store)
-            date_col = "payment_date"
         else:
             rows = L.load_statement_batch(files, tables["entry_rule"], store)
-            date_col = "date"
         try:
             if reconcile:
                 touched = rows.select(F.col(date_col).alias("date"))
+                if earlier is not None:
+                    touched = touched.unionByName(earlier.select(F.col(date_col).alias("date")))
                 reconcile_days(store, tables["payment_type"], touched, verified_on or dt.datetime.now().replace(microsecond=0))
         finally:
             rows.unpersist()
