@@ -234,7 +234,7 @@ def load_all(spark: SparkSession, data_dir: str, store: Store | None = None, ver
 
 
 def load_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Per input file: loaded, rejected or skipped as a repeat, how many rows it gave, and whether it came late."""
+    """Per input file: loaded, rejected or skipped as a repeat, how many rows it gave, and whether it came late (null without a date)."""
     t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "audit")
     L.load_reports(t.report_file, t.tender_rule, t.fee_rate, t.bank_holiday, store)
@@ -245,7 +245,7 @@ def load_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -
     bank_dates = ST.statement_lines(ST.parse_statements(t.bank_file)).groupBy("path").agg(F.max("date").alias("latest"))
     mtimes = _all_files(t).select("path", "modification_time")
     latest = rep_dates.unionByName(bank_dates)
-    late = F.coalesce(F.datediff(F.to_date("modification_time"), F.col("latest")) > 2, F.lit(False))
+    late = F.datediff(F.to_date("modification_time"), F.col("latest")) > 2
     return log.join(mtimes, "path", "left").join(latest, "path", "left").select(
         "path", "kind", "status", "n_rows", late.alias("late")
     )
