@@ -5,7 +5,8 @@ import duckdb
 import pytest
 
 from tests import brute
-from tillbank.operators.calendar import BusinessCalendar, roll_business_day
+from tillbank.operators.calendar import roll_business_day
+from tillbank.operators.reconcile import verification_grid
 from tillbank.operators.settlement import net_value, settle
 from tillbank.sources.tables import Tables
 
@@ -64,11 +65,18 @@ def test_roll_laws(spark):
     assert got[dt.date(2025, 4, 18)] == dt.date(2025, 4, 22)
 
 
-def test_calendar_join_fallback_equals_expression(spark):
-    holidays = spark.createDataFrame([(dt.date(2025, 4, 18), "a"), (dt.date(2025, 4, 21), "b")], "day date, name string")
-    df = spark.createDataFrame([(dt.date(2025, 4, 10) + dt.timedelta(days=i),) for i in range(30)], "d date")
-    small = BusinessCalendar(holidays)
-    forced = BusinessCalendar(holidays, limit=0)
-    a = {r.d: r.x for r in small.roll_column(df, "d", "x").collect()}
-    b = {r.d: r.x for r in forced.roll_column(df, "d", "x").collect()}
-    assert a == b
+def test_long_runs_of_holidays_are_walked_to_their_end(spark):
+    """More holidays than any real calendar has, in runs of every length, from before 1970 on."""
+    first = dt.date(1960, 1, 1)
+    hol = {first + dt.timedelta(days=i) for i in range(18_000) if i < 200 or i > 6_000 or i % 7 < i % 5}
+    holidays = spark.createDataFrame([(d,) for d in hol], "day date")
+    days = [first + dt.timedelta(days=i) for i in range(-10, 18_010, 13)]
+    got = roll_business_day(spark.createDataFrame([(d,) for d in days], "due_date date"), holidays).collect()
+    assert {r.due_date: r.business_day for r in got} == {d: brute.roll(d, hol) for d in days}
+
+
+def test_reconcile_takes_any_number_of_payment_types(spark, sf_small):
+    t = Tables(spark, sf_small)
+    more = spark.range(10_001).selectExpr("concat('extra.', id) as id")
+    grid = verification_grid(t.payment_type.unionByName(more), "2024-01-30", "2024-02-02")
+    assert grid.count() == 4 * (10_001 + t.payment_type.count()) == grid.distinct().count()

@@ -1,19 +1,16 @@
 """Business days: the first day on or after a date that is neither a weekend nor a holiday.
 
-The roll is an expression, not a join. A date first skips a weekend
-arithmetically; if it then lands on a holiday, a literal map sends it to the
-first working day after that holiday. The map is built by Spark from the
-holiday table (one row per holiday) and read on the driver behind a size
-check; beyond it, the same map is joined instead.
+A date first skips a weekend arithmetically. If it then falls on a holiday, it moves to the first working day
+after that holiday, which a broadcast table of holidays gives: it has one row per calendar day at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbank.config import MAX_DIMENSION_ROWS
-from tillbank.session import collect_dimension
+#: Weekdays are numbered from this day.
+A_MONDAY = "1970-01-05"
 
 
 def skip_weekend(day: Column) -> Column:
@@ -27,61 +24,37 @@ def is_weekend(day: Column) -> Column:
 
 
 def holiday_rolls(holidays: DataFrame) -> DataFrame:
-    """For every holiday, the first working day after it: (day, business_day).
+    """For every holiday on a weekday, the first working day after it: (day, business_day).
 
-    Within 7 * (H + 1) days of any date there are more weekdays than the H
-    holidays, so searching that far is exact, not a cap.
+    Weekdays are numbered through, so a run of holidays is a run of numbers, and the day after the run is the
+    working day. The one window holds a row per holiday, at most one per calendar day.
     """
     days = holidays.select(F.col("day").cast("date").alias("day")).where(F.col("day").isNotNull()).distinct()
-    n = days.count()
-    horizon = 7 * (n + 1)
-    candidates = days.select("day", F.explode(F.sequence(F.col("day"), F.date_add(F.col("day"), horizon))).alias("candidate"))
-    working = candidates.where(~is_weekend(F.col("candidate"))).join(
-        days.select(F.col("day").alias("candidate")), "candidate", "left_anti"
-    )
-    return working.groupBy("day").agg(F.min("candidate").alias("business_day"))
+    since_monday = F.datediff("day", F.lit(A_MONDAY).cast("date"))
+    weekday = F.floor(since_monday / 7) * 5 + F.pmod(since_monday, F.lit(7))
+    runs = days.where(~is_weekend(F.col("day"))).select("day", weekday.alias("weekday")).select(
+        "*", (F.col("weekday") - F.row_number().over(Window.orderBy("weekday"))).alias("run"))
+    after = F.max("weekday").over(Window.partitionBy("run")) + 1
+    days_on = (F.floor(after / 5) * 7 + F.pmod(after, F.lit(5))).cast("int")
+    return runs.select("day", F.date_add(F.lit(A_MONDAY).cast("date"), days_on).alias("business_day"))
 
 
 class BusinessCalendar:
     """Weekends plus a supplied holiday table."""
 
-    def __init__(self, holidays: DataFrame, limit: int = MAX_DIMENSION_ROWS):
+    def __init__(self, holidays: DataFrame):
         self.rolls = holiday_rolls(holidays)
-        rows = None
-        try:
-            rows = collect_dimension(self.rolls, "holiday calendar", limit)
-        except ValueError:
-            rows = None
-        self.mapping = None if rows is None else {r.day: r.business_day for r in rows}
 
     def longest_roll(self) -> int:
         """Most days that a date can move: over a weekend and then past a run of holidays."""
-        if self.mapping is None:
-            return 2 + (self.rolls.agg(F.max(F.datediff("business_day", "day"))).first()[0] or 0)
-        return 2 + max(((end - day).days for day, end in self.mapping.items()), default=0)
-
-    def roll(self, day: Column) -> Column:
-        """Roll ``day`` forward to a working day, as an expression (small calendars)."""
-        if self.mapping is None:
-            raise ValueError("calendar too large for an expression; use roll_column")
-        first = skip_weekend(day)
-        if not self.mapping:
-            return first
-        lookup = F.create_map(*[x for k, v in sorted(self.mapping.items()) for x in (F.lit(k), F.lit(v))])
-        return F.coalesce(F.try_element_at(lookup, first), first)
+        return 2 + (self.rolls.agg(F.max(F.datediff("business_day", "day"))).first()[0] or 0)
 
     def roll_column(self, df: DataFrame, source: str, target: str) -> DataFrame:
         """Add ``target`` = ``source`` rolled to a working day."""
-        if self.mapping is not None:
-            return df.withColumn(target, self.roll(F.col(source)))
-        first = f"__{target}_weekday"
-        rolled = df.withColumn(first, skip_weekend(F.col(source)))
-        rolls = self.rolls.select(F.col("day").alias(first), F.col("business_day").alias(f"__{target}_holiday"))
-        return (
-            rolled.join(rolls, first, "left")
-            .withColumn(target, F.coalesce(F.col(f"__{target}_holiday"), F.col(first)))
-            .drop(first, f"__{target}_holiday")
-        )
+        first, after = f"__{target}_weekday", f"__{target}_holiday"
+        rolls = self.rolls.select(F.col("day").alias(first), F.col("business_day").alias(after))
+        rolled = df.withColumn(first, skip_weekend(F.col(source))).join(F.broadcast(rolls), first, "left")
+        return rolled.withColumn(target, F.coalesce(after, first)).drop(first, after)
 
 
 def roll_business_day(dates: DataFrame, holidays: DataFrame, column: str = "due_date") -> DataFrame:

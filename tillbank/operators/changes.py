@@ -7,13 +7,13 @@ table's next version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbank.config import CASH_TYPE
 from tillbank.operators.calendar import BusinessCalendar
-from tillbank.operators.rules import classify_tenders, entry_rules, entry_type
-from tillbank.operators.settlement import due_date, latest_rate_column, net_value, rate_rows
+from tillbank.operators.rules import classify_entries, classify_tenders, entry_rules, entry_type
+from tillbank.operators.settlement import due_date, latest_rate_column, net_value, rate_rows, settle_sold
 
 
 def refresh_on_report_change(settled: DataFrame, tenders: DataFrame, edited_shifts: DataFrame, rules: DataFrame,
@@ -73,3 +73,29 @@ def reclassify_on_entry_change(classified: DataFrame, edits: DataFrame, rules: D
         F.when(F.col("_hit"), F.col("_new_type")).otherwise(F.col("type_id")).alias("type_id"),
         F.col("_hit").alias("changed"),
     )
+
+
+SETTLED = ["type_id", "payment_date", "payment_value"]
+
+
+def resettle(sold: DataFrame, old_rules: DataFrame, new_rules: DataFrame, rates: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Tenders that have their shift, settled by two sets of rules: ``old_`` columns, ``new_`` columns and ``changed``.
+
+    Both run over the same row, so nothing is joined to compare them.
+    """
+    calendar = BusinessCalendar(holidays)
+    for side, rules in (("old", old_rules), ("new", new_rules)):
+        columns = sold.columns
+        sold = settle_sold(sold, rules, rates, calendar).select(*columns, *[F.col(c).alias(f"{side}_{c}") for c in SETTLED])
+    return sold.withColumn("changed", _differs(SETTLED))
+
+
+def reclassify(entries: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """Bank entries classified by two sets of rules: old_type_id, new_type_id and ``changed``."""
+    for side, rules in (("old", old_rules), ("new", new_rules)):
+        entries = classify_entries(entries, rules).withColumnRenamed("type_id", f"{side}_type_id")
+    return entries.withColumn("changed", _differs(["type_id"]))
+
+
+def _differs(columns: list[str]) -> Column:
+    return ~F.struct(*[f"old_{c}" for c in columns]).eqNullSafe(F.struct(*[F.col(f"new_{c}").alias(f"old_{c}") for c in columns]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillbank.functions.timestamps import wall_clock
 from tillbank.operators.rules import classify_entries, entry_fallback, entry_rules, entry_type
-from tillbank.session import collect_dimension, ensure_checkpoint_dir
+from tillbank.session import ensure_checkpoint_dir
 
 
 def entries_with_date(entries: DataFrame, days: DataFrame) -> DataFrame:
@@ -75,9 +75,16 @@ def received_totals(classified: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def payment_types(types: DataFrame) -> list[str]:
-    rows = collect_dimension(types.select("id").where(F.col("id").isNotNull()).distinct(), "payment type table")
-    return sorted(r.id for r in rows)
+def types_on_days(types: DataFrame, days: Column) -> DataFrame:
+    """Every payment type with every date of the array ``days``, which has one element per calendar day at most."""
+    return types.select(F.col("id").alias("type_id")).where(F.col("type_id").isNotNull()).distinct().select(
+        F.explode(days).alias("date"), "type_id")
+
+
+def distinct_days(rows: DataFrame) -> Column:
+    """The distinct values of ``date`` as an array literal; they are at most one per calendar day."""
+    days = rows.select("date").where(F.col("date").isNotNull()).distinct().collect()
+    return F.array(*[F.lit(r.date) for r in days]).cast("array<date>")
 
 
 def as_date(value) -> Column:
@@ -116,23 +123,18 @@ def date_bounds(day_totals: DataFrame, days: DataFrame, start_date=None, end_dat
     )
 
 
-def grid_from_bounds(bounds: DataFrame, type_ids: list[str]) -> DataFrame:
-    """Every date of [start_date, end_date] with every type; a reversed range gives no rows."""
-    days = bounds.select(
-        F.explode(
-            F.when(
-                F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date", F.expr("INTERVAL 1 DAY"))
-            ).otherwise(F.array().cast("array<date>"))
-        ).alias("date")
-    )
-    types = F.array(*[F.lit(t) for t in type_ids]) if type_ids else F.array().cast("array<string>")
-    return days.select("date", F.explode(types).alias("type_id"))
+def grid_from_bounds(bounds: DataFrame, types: DataFrame) -> DataFrame:
+    """Every date of [start_date, end_date] with every type; a reversed or unknown range gives no rows."""
+    lo, hi = bounds.first()
+    if lo is None or hi is None or lo > hi:
+        return types_on_days(types, F.array().cast("array<date>"))
+    return types_on_days(types, F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY")))
 
 
 def verification_grid(types: DataFrame, start_date="2023-01-01", end_date="2025-12-31") -> DataFrame:
     """Every day of an inclusive range paired with every payment type."""
     bounds = types.sparkSession.range(1).select(as_date(start_date).alias("start_date"), as_date(end_date).alias("end_date"))
-    return grid_from_bounds(bounds, payment_types(types))
+    return grid_from_bounds(bounds, types)
 
 
 def reconcile(
@@ -148,7 +150,7 @@ def reconcile(
     per_day = day_totals_once(settled) if start_date is None or end_date is None else payment_day_totals(settled)
     exp = per_day.where(F.col("type_id").isNotNull()).select(F.col("payment_date").alias("date"), "type_id", "expected")
     rec = received_totals(classified, days).select("date", "type_id", "received")
-    grid = grid_from_bounds(date_bounds(per_day, days, start_date, end_date), payment_types(types))
+    grid = grid_from_bounds(date_bounds(per_day, days, start_date, end_date), types)
     out = (
         grid.join(exp, ["date", "type_id"], "left")
         .join(rec, ["date", "type_id"], "left")
@@ -308,7 +310,7 @@ def verification_totals(
         .agg(F.sum("value").alias("finishers_value"))
         .checkpoint()
     )
-    grid = grid_from_bounds(date_bounds(gross, days, start_date, end_date), payment_types(types))
+    grid = grid_from_bounds(date_bounds(gross, days, start_date, end_date), types)
     fin = gross.where(F.col("type_id").isNotNull()).select(F.col("payment_date").alias("date"), "type_id", "finishers_value")
     ent = received_totals(classified, days).select("date", "type_id", F.col("received").alias("statement_entries_value"))
     return grid.join(fin, ["date", "type_id"], "left").join(ent, ["date", "type_id"], "left").select(

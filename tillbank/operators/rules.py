@@ -57,6 +57,20 @@ def entry_rules(rules: DataFrame) -> list[EntryRule]:
     return sorted(out, key=priority, reverse=True)
 
 
+def changed_rules(stored: DataFrame, changes: list[dict]) -> DataFrame:
+    """The rule table after ``changes``: each replaces the rule of its id or, without one, gets an id above all others."""
+    last = max(stored.agg(F.max("id")).first()[0] or 0, *[c.get("id") or 0 for c in changes], 0)
+    rows = []
+    for change in changes:
+        if change.get("id") is None:
+            last += 1
+        rows.append(tuple({"id": last, **{k: v for k, v in change.items() if v is not None}}.get(c) for c in stored.columns))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.schema)
+    new = stored.sparkSession.createDataFrame(rows, schema)
+    kept = stored.where(~F.col("id").isin([r[stored.columns.index("id")] for r in rows]))
+    return kept.unionByName(new)
+
+
 def _first_match(cases: list[tuple[Column, Column]], otherwise: Column | None = None) -> Column:
     """CASE WHEN c1 THEN v1 WHEN c2 THEN v2 ... ; null (or ``otherwise``) when nothing matches."""
     if not cases:

@@ -189,12 +189,18 @@ def settle(
     ``rate_mode`` is 'latest' (the newest rate of the type, whatever the sale
     date) or 'as_of' (the rate in force at the shift start).
     """
+    return settle_sold(with_shift(tenders, shifts), rules, rates, calendar or BusinessCalendar(holidays),
+                       rate_mode=rate_mode, exact=exact, cash_type=cash_type)
+
+
+def settle_sold(sold: DataFrame, rules: DataFrame, rates: DataFrame, calendar: BusinessCalendar, *,
+                rate_mode: str = "latest", exact: bool = False, cash_type: str = CASH_TYPE) -> DataFrame:
+    """:func:`settle` for tenders that already have their shift's number and start time."""
     rows = rate_rows(rates)
-    cal = calendar or BusinessCalendar(holidays)
-    df = classify_tenders(with_shift(tenders, shifts), rules)
+    df = classify_tenders(sold, rules)
     df = df.withColumn("sale_date", F.to_date("start_time"))
     df = df.withColumn("due_date", due_date(F.col("sale_date"), F.col("payment_interval"), F.col("type_id"), F.col("shift"), cash_type))
-    df = cal.roll_column(df, "due_date", "payment_date")
+    df = calendar.roll_column(df, "due_date", "payment_date")
     if rate_mode == "latest":
         rate = latest_rate_column(F.col("type_id"), rows, exact)
     elif rate_mode == "as_of":

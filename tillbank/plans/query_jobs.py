@@ -333,17 +333,3 @@ def seed_if_absent(spark: SparkSession, data_dir: str, store: Store | None = Non
     written = store.overwrite("seed_inserted", inserted)
     _seed_store_write(store, written)
     return written
-
-
-def seed_rules(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Set up rule, type and rate tables: the stored tables plus the seed rows they do not have yet."""
-    from tillbank.operators.seeding import seed_if_absent as pick
-    from tillbank.operators.seeding import stored_rule_rows
-    from tillbank.sources.seeds import seed_rows_with_supplied
-
-    t = Tables(spark, data_dir)
-    store = store or Store.fresh(spark, "seed-rules")
-    stored = stored_rule_rows(t.payment_type, t.tender_rule, t.entry_rule, t.fee_rate)
-    inserted = store.overwrite("seed_inserted", pick(seed_rows_with_supplied(t.seed_file), stored))
-    _seed_store_write(store, inserted)
-    return inserted

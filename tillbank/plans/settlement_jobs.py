@@ -18,6 +18,7 @@ from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso
 from tillbank.operators import reconcile as R
 from tillbank.operators import settlement as S
 from tillbank.operators.calendar import BusinessCalendar, roll_business_day as roll_dates
+from tillbank.operators.matching import match_payouts as match_rows, receivables_by_month as monthly_receivables
 from tillbank.operators.rules import classify_entries, classify_finishers as classify_names, classify_tenders, rule_matches
 from tillbank.plans.loading import rows_for_keys
 from tillbank.plans.store import Store
@@ -276,6 +277,21 @@ def late_settlements(spark: SparkSession, data_dir: str, start_date=None, end_da
     return R.late_settlements(_reconciled(t, start_date, end_date, tolerance), t.bank_day, tolerance)
 
 
+def match_payouts(spark: SparkSession, data_dir: str, max_cents: int = 1, max_days: int = 5) -> DataFrame:
+    """Every sale with the payout that settles it: paid on time, late or never; and payouts without a sale."""
+    return _matched(Tables(spark, data_dir), max_cents, max_days).drop("sale_date")
+
+
+def _matched(t: Tables, max_cents: int = 1, max_days: int = 5) -> DataFrame:
+    return match_rows(_settled(t), R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule), max_cents, max_days)
+
+
+def receivables_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month end and payment type: money sold but not yet due, money overdue and money collected."""
+    ensure_checkpoint_dir(spark)
+    return monthly_receivables(_matched(Tables(spark, data_dir)).checkpoint())
+
+
 def unpaid_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts whose money is due on a loaded bank day that holds no entry of its type."""
     t = Tables(spark, data_dir)
@@ -333,7 +349,6 @@ def insert_with_defaults(spark: SparkSession, data_dir: str, now=None, store: St
     t = Tables(spark, data_dir)
     now = now or dt.datetime.now().replace(microsecond=0)
     store = store or Store.fresh(spark, "insert")
-    types = R.payment_types(t.payment_type)
-    records = t.bank_day.select("date", F.explode(F.array(*[F.lit(x) for x in types])).alias("type_id")).distinct()
+    records = R.types_on_days(t.payment_type, R.distinct_days(t.bank_day))
     filled = fill_defaults(records, now)
     return store.append("verification", filled.select("id", "type_id", "date", "verified_on", "is_verified"))

@@ -74,9 +74,7 @@ def reconcile_days(store: Store, types: DataFrame, touched: DataFrame, verified_
     """
     ensure_checkpoint_dir(store.spark)
     dates = touched.select("date").where(F.col("date").isNotNull()).distinct().checkpoint()
-    type_ids = R.payment_types(types)
-    grid = dates.select("date", F.explode(F.array(*[F.lit(t) for t in type_ids])).alias("type_id"))
-    out = grid
+    out = R.types_on_days(types, R.distinct_days(dates))
     if store.exists("report_row"):
         pay = dates.select(F.col("date").alias("payment_date"))
         tenders = L.rows_for_keys(store.read("report_row"), pay, "payment_date")
