@@ -8,9 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbank.llm.tables import sample_per_label
+
 #: Bytes of a window; every text is read whole, window by window.
 WINDOW = 256
 #: The convolutions' filter widths in bytes, and filters of each width.
@@ -137,13 +139,12 @@ def fit_language_network(labelled: DataFrame, *, per_language: int = TRAINING_DO
     with a null text or language are left out; without any row there is no network.
     """
     known = labelled.where("lang is not null and text is not null")
-    by_language = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("lang", "doc_id").withColumn("n", F.row_number().over(by_language)).where(F.col("n") <= per_language)
+    chosen = sample_per_label(known, "lang", per_language)
     cut = [
         F.expr(f"substring(text, cast(1 + {n} * greatest(length(text) - {WINDOW}, 0) / {max(1, TRAINING_WINDOWS - 1)} as int), {WINDOW})")
         for n in range(TRAINING_WINDOWS)
     ]
-    texts = known.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi")
+    texts = known.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi")
     rows = texts.select("lang", F.explode(F.array_distinct(F.array(*cut))).alias("text")).toPandas()
     if rows.empty:
         return None

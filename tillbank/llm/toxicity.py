@@ -8,9 +8,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbank.llm.tables import sample_per_label
+
 #: Labelled documents of each class, and their greatest length in characters, that the model is trained on.
 TRAINING_DOCUMENTS = 3_000
 TRAINING_CHARS = 20_000
@@ -128,9 +130,8 @@ def fit_toxicity_model(
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     short = docs.where(F.length("text") <= max_chars)
-    by_class = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = known.join(short.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.withColumn("n", F.row_number().over(by_class)).where(F.col("n") <= per_class).drop("n")
+    chosen = sample_per_label(known, "toxic", per_class)
     rows = short.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas().sort_values(["doc_id", "text"])
     if rows["toxic"].nunique() < 2:
         return None
