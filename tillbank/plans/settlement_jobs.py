@@ -279,7 +279,8 @@ def late_settlements(spark: SparkSession, data_dir: str, start_date=None, end_da
 
 def match_payouts(spark: SparkSession, data_dir: str, max_cents: int = 1, max_days: int = 5) -> DataFrame:
     """Every sale with the payout that settles it: paid on time, late or never; and payouts without a sale."""
-    return _matched(Tables(spark, data_dir), max_cents, max_days).drop("sale_date")
+    return _matched(Tables(spark, data_dir), max_cents, max_days).select(
+        "tender_id", "entry_id", "type_id", "payment_date", "due", "paid_date", "paid", "status")
 
 
 def _matched(t: Tables, max_cents: int = 1, max_days: int = 5) -> DataFrame:
