@@ -1,99 +1,200 @@
-"""Licence notices in documents, found by how well each template helps to compress them."""
+"""Licence notices in documents, told apart by how well each template helps to compress them."""
 
 from __future__ import annotations
 
-import difflib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU"
+_FSF = "as published by the Free Software Foundation"
+
+
+def _gnu(kind: str, version: str) -> tuple[str, ...]:
+    """The wordings of notices for one of the GNU licences."""
+    return (
+        f"This work is licensed under the GNU {kind} License, version {version}.",
+        f"This program is free software: {_GNU} {kind} License {_FSF}, either version {version} of the License, or (at your option) any later version.",
+        f"This program is free software; {_GNU} {kind} License version {version} {_FSF}.",
+        f"under the terms of the GNU {kind} License, version {version}",
+    )
+
+
+def _creative_commons(parts: str, name: str, version: str, area: str) -> tuple[str, ...]:
+    return f"Licensed under CC {parts} {version}.", f"This work is licensed under a Creative Commons {name} {version} {area} License."
+
+
+_CC_NAMES = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Notices as they are commonly worded, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
     "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "BSL-1.0": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy",
+        "Distributed under the Boost Software License, Version 1.0.",
     ),
     "CC0-1.0": ("Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright"),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "GPL-1.0-or-later": (f"This program is free software; {_GNU} General Public License",),
+    "GPL-2.0": _gnu("General Public", "2"),
+    "GPL-3.0": _gnu("General Public", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public", "3"),
+    "AGPL-3.0": _gnu("Affero General Public", "3"),
     "MIT": ("Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+} | {
+    f"CC-{parts}-{version}": _creative_commons(parts, name, version, area)
+    for parts, name in _CC_NAMES.items()
+    for version, area in (("4.0", "International"), ("3.0", "Unported"))
 }
-#: One of these stands in every notice.
-CUES = ("licen", "copyright", "permission is", "redistribution", "released under")
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
-#: Characters of a line around a cue that are compared with the templates; a notice may stand in a long line.
-REACH = 200
+#: Every notice holds one of these, also when one of its words is changed.
+CUES = "licens licenc copyright permission hereby redistribut binary released cc0 mozilla waived".split() + ["cc by", "cc-by", "cc\nby"]
+CUE = re.compile("|".join(map(re.escape, CUES)), re.IGNORECASE)
+WORD = re.compile(r"non[- ]?commercial|share[- ]?alike|no[- ]?deriv\w*|\bv(?=\.?\s?\d)|[^\W_]+(?:\.[^\W_]+)*", re.IGNORECASE)
+SAME = {"licence": "license", "licenced": "licensed", "v": "version"}
+#: Words that make another licence of a notice, as numbers do: a notice has those of its template and no others.
+DECISIVE = frozenset(
+    "apache bsd boost mit mozilla gnu lesser library affero cc cc0 by nc sa nd attribution noncommercial sharealike noderivatives organization".split()
+)
+#: Share of a template's words that a notice may change, add or leave out; one word always may be.
+MOST_CHANGED = 0.2
+
+
+def plain_word(word: str) -> str:
+    """A word as it is compared: spellings of the same word are one, and 2.0 is 2."""
+    word = re.sub(r"[- ]", "", word.lower())
+    if word[0].isdigit():
+        return re.sub(r"(?:\.0)+$", "", word)
+    return "noderivatives" if word.startswith("noderiv") else SAME.get(word, word)
+
+
+def decisive(words: list[str]) -> list[str]:
+    return [word for word in words if word in DECISIVE or word[0].isdigit()]
+
+
+def differences(words: np.ndarray, wording: np.ndarray, *, anywhere: bool) -> np.ndarray:
+    """The fewest words to change, add or leave out to turn ``wording`` into a stretch ending before each place.
+
+    The stretch starts at any word, or else at the first. Places count from 0 to the number of words.
+    """
+    places = np.arange(len(words) + 1)
+    row = np.zeros_like(places) if anywhere else places
+    for word in wording:
+        step = row + 1
+        step[1:] = np.minimum(step[1:], row[:-1] + (words != word))
+        row = np.minimum.accumulate(step - places) + places
+    return row
+
+
+class Template:
+    """A wording with its words and a compressor that has it as raw zstandard dictionary."""
+
+    def __init__(self, name: str, wording: str, vocabulary: dict[str, int]):
+        words = [plain_word(word) for word in WORD.findall(wording)]
+        self.name, self.decisive = name, decisive(words)
+        self.numbers = np.array([vocabulary.setdefault(word, len(vocabulary)) for word in words])
+        self.distinct = frozenset(self.numbers.tolist())
+        self.most = max(1, int(MOST_CHANGED * len(words)))
+        content = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(dict_data=content)
+
+    def places(self, words: list[str], numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """First word, end and differences of each stretch that is this notice; stretches do not overlap."""
+        changed = differences(numbers, self.numbers, anywhere=True)
+        ends = np.flatnonzero(changed <= self.most)
+        taken = np.zeros(len(words), bool)
+        for end in ends[np.argsort(changed[ends], kind="stable")].tolist():
+            before = numbers[max(0, end - len(self.numbers) - self.most) : end][::-1]
+            length = int(differences(before, self.numbers[::-1], anywhere=False).argmin())
+            start = end - length
+            if length and not taken[start:end].any() and decisive(words[start:end]) == self.decisive:
+                taken[start:end] = True
+                yield start, end, int(changed[end])
 
 
 class NoticeScanner:
-    """Compresses blocks with each template as raw zstandard dictionary."""
+    """Finds stretches worded nearly like a template and gives each to the template that compresses it best."""
 
     def __init__(self, templates: dict[str, tuple[str, ...]]):
         self.plain = zstandard.ZstdCompressor()
-        self.templates = []
-        for name, wordings in templates.items():
-            for wording in wordings:
-                content = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.templates.append((name, WORD.findall(wording.lower()), zstandard.ZstdCompressor(dict_data=content)))
-
-    def blocks(self, text: str) -> Iterator[tuple[int, str]]:
-        """Start and text of each stretch of a line that surrounds cues; stretches that touch are one."""
+        self.vocabulary: dict[str, int] = {}
+        self.templates = [Template(name, wording, self.vocabulary) for name, wordings in templates.items() for wording in wordings]
+        self.reach = max((len(t.numbers) + t.most for t in self.templates), default=0)
+
+    def blocks(self, text: str) -> Iterator[list[re.Match]]:
+        """The words around each cue, as many as the longest notice has; blocks that touch are one.
+
+        Line breaks and comment marks are no words, so a notice may run over any number of lines.
+        """
         lower = text.lower()
-        if len(lower) != len(text):  # a few letters change their length; then cues are sought as they are written
-            lower = text
-        places = sorted({m.start() for cue in CUES if cue in lower for m in re.finditer(re.escape(cue), lower)})
-        end = -1
-        for place in places:
-            if place < end:
-                continue
-            start = max(text.rfind("\n", 0, place) + 1, place - REACH, end, 0)
-            stop = text.find("\n", place)
-            end = min(stop if stop >= 0 else len(text), place + REACH)
-            yield start, text[start:end]
+        if not any(cue in lower for cue in CUES):  # much faster than the search for places
+            return
+        cues = [cue.start() for cue in CUE.finditer(text)]
+        words = list(WORD.finditer(text))
+        if not cues or not words:
+            return
+        starts = [word.start() for word in words]
+        first = end = 0
+        for cue in cues:
+            place = bisect_right(starts, cue)
+            if place - self.reach > end:
+                if end:
+                    yield words[first:end]
+                first = place - self.reach
+            end = place + self.reach
+        yield words[first:end]
 
     def scan(self, text: str) -> list[dict]:
-        """The best template of each block, if every word of its wording stands there in order.
+        """Every notice in the text, in order.
 
-        Templates are ranked by the share of the compressed size that they save. The first one whose words
-        are all there in one run wins; so equal savings of similar notices are told apart by their wording.
+        Where several templates fit overlapping stretches, the one that saves most of the compressed size wins.
         """
         found = []
-        for start, block in self.blocks(text):
-            data = block.encode()
-            size = len(self.plain.compress(data))
-            saved = [(1 - len(t[2].compress(data)) / size, n) for n, t in enumerate(self.templates)]
-            words = WORD.findall(block.lower())
-            for share, number in sorted(saved, key=lambda s: (-s[0], s[1])):
-                name, wording, _ = self.templates[number]
-                match = difflib.SequenceMatcher(None, words, wording, autojunk=False).find_longest_match()
-                if share > 0 and match.size == len(wording):
-                    found.append({"license": name, "start": start, "block": block, "saved": share, "other_words": len(words) - match.size})
-                    break
+        for block in self.blocks(text):
+            words = [plain_word(word.group()) for word in block]
+            numbers = np.array([self.vocabulary.get(word, -1) for word in words], np.int64)
+            present, fits = set(numbers.tolist()), []
+            for template in self.templates:
+                if len(template.distinct - present) > template.most:
+                    continue
+                for start, end, changed in template.places(words, numbers):
+                    notice = text[block[start].start() : block[end - 1].end()]
+                    data = notice.encode("utf-8", "replace")
+                    size = len(self.plain.compress(data))
+                    saved = size - len(template.compressor.compress(data))
+                    row = {"license": template.name, "start": block[start].start(), "block": notice, "saved": saved / size, "changed_words": changed}
+                    fits.append((-saved, changed, start, end, row))
+            taken, chosen = np.zeros(len(words), bool), []
+            for _, _, start, end, row in sorted(fits, key=lambda fit: fit[:4]):
+                if not taken[start:end].any():
+                    taken[start:end] = True
+                    chosen.append(row)
+            found += sorted(chosen, key=lambda row: row["start"])
         return found
 
 
-RESULT = "array<struct<license: string, start: long, block: string, saved: double, other_words: int>>"
+RESULT = "array<struct<license: string, start: long, block: string, saved: double, changed_words: int>>"
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
-    """One row per licence notice in a document: doc_id, license, start, block, saved and other_words.
+    """One row per licence notice in a document: doc_id, license, start, block, saved and changed_words.
 
-    ``start`` is the block's first character in the text, ``saved`` the share of the compressed size saved,
-    ``other_words`` the block's words outside the notice. Null and empty texts have none; repeated rows give
-    theirs each; other columns are ignored.
+    ``block`` is the notice as it stands in the text and ``start`` its first character, ``saved`` the share of
+    its compressed size that the template saves, ``changed_words`` how many words differ from the template.
+    Null and empty texts have none; repeated rows give theirs each; other columns are ignored.
     """
 
     @F.pandas_udf(RESULT)
