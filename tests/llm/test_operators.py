@@ -230,6 +230,12 @@ def test_wrapped_and_reworded_notices_are_found():
     assert licences_in("Licensed under the Apache License, Version 1.1.") == licences_in("Licensed under CC BY 2.0.") == []
 
 
+def test_every_notice_of_a_long_line_is_found():
+    line = "The licence " + "of this long text follows below " * 5 + "and then again Licensed under CC BY 4.0. " + "More text. " * 9
+    assert licences_in(line) == ["CC-BY-4.0"]
+    assert licences_in("Released under the MIT License. Licensed under the Apache License, Version 2.0.") == ["MIT", "Apache-2.0"]
+
+
 def test_language_network_on_held_out_text(spark, odd, none):
     english, greek = "the quick brown fox jumps over lazy dogs".split(), "το και της ένα είναι για με από".split()
     rows = [(n, words(n, 60, (english, greek)[n % 2]), ("en", "el")[n % 2]) for n in range(120)]
