@@ -276,3 +276,15 @@ def test_benchmark_items_are_found_in_any_surrounding(spark, odd, none):
     kept = decontamination.without_benchmark_items(odd, benchmark)
     assert kept.count() == odd.count() and kept.columns == odd.columns
     assert decontamination.find_benchmark_items(none, benchmark).count() == decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_one_changed_word_does_not_hide_a_benchmark_item():
+    names = [f"w{n}" for n in range(400)]
+    items = [(n, words(n, 40, names) + ". " + words(n + 999, 4, names) + ".") for n in range(30)]
+    index = decontamination.ItemIndex(items)
+    for place in range(44):
+        copy = items[3][1].split()
+        copy[place] = "changed."[: 8 if copy[place].endswith(".") else 7]
+        assert [m["item_id"] for m in index.matches(f"{words(1, 90, names)} {' '.join(copy)} {words(2, 90, names)}")] == [3]
+    question = items[3][1].split(". ")[0]
+    assert index.matches(f"{question}. {words(5, 60)}") == []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import difflib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 #: A passage is a candidate for an item if it scores this share of what the item's own text scores.
 LEAST_SHARE = 0.7
-#: Words that must match in a row, and the share of such runs that question and answer must each reach.
+#: Words that must match in a row, and the share of such runs that question and answer must each reach, or both as a whole.
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
 #: Items that share one upper bound per term.
@@ -112,17 +113,38 @@ class ItemIndex:
         return best
 
     def matches(self, text: str) -> list[dict]:
-        """The retrieved items whose question and answer both stand in ``text`` nearly word for word."""
+        """The retrieved items whose question and answer both stand in ``text`` nearly word for word.
+
+        Each must reach the share of runs by itself, or the whole item does and the answer's words are there
+        in order: one changed word spoils most runs of a short answer, but few of the item's.
+        """
         words, found = words_of(text), []
         best = self.candidates(words)
         own = shingles_of(words) if best else set()
         for item, score in sorted(best.items()):
-            item_id, _, question, answer = self.items[item]
-            share = [self.overlap(part, words, own) for part in (question, answer)]
-            if min(share) >= LEAST_OVERLAP:
-                found.append({"item_id": item_id, "score": score, "question_overlap": share[0], "answer_overlap": share[1]})
+            item_id, whole, question, answer = self.items[item]
+            share = [self.overlap(part, words, own) for part in (question, answer, whole)]
+            if min(share[:2]) >= LEAST_OVERLAP or (share[2] >= LEAST_OVERLAP and self.holds_answer(whole, len(answer), words)):
+                overlaps = dict(zip(("question_overlap", "answer_overlap", "item_overlap"), share, strict=True))
+                found.append({"item_id": item_id, "score": score, **overlaps})
         return found
 
+    @staticmethod
+    def holds_answer(whole: list[str], size: int, words: list[str]) -> bool:
+        """Whether the last ``size`` words of an item follow its others, in order, where most of it stands in the text.
+
+        One word may differ, or as many as the least overlap allows.
+        """
+        runs = shingles_of(whole)
+        starts = np.array([n for n, run in enumerate(zip(*(words[n:] for n in range(SHINGLE_WORDS)), strict=False)) if run in runs], int)
+        if not len(starts):
+            return True  # an item shorter than a run stands there as a whole
+        first = starts[(np.searchsorted(starts, starts + len(whole)) - np.arange(len(starts))).argmax()]
+        passage = words[max(0, first - len(whole)) : first + 2 * len(whole)]
+        aligned = difflib.SequenceMatcher(None, passage, whole, autojunk=False).get_matching_blocks()
+        there = sum(max(0, m.b + m.size - max(m.b, len(whole) - size)) for m in aligned)
+        return size - there <= max(1, (1 - LEAST_OVERLAP) * size)
+
     @staticmethod
     def overlap(part: list[str], words: list[str], own: set[tuple[str, ...]]) -> float:
         """Share of the part's runs of words found in the text; 1 for an empty part."""
@@ -134,7 +156,7 @@ class ItemIndex:
         return len(runs & own) / len(runs)
 
 
-MATCHES = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
+MATCHES = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double, item_overlap: double>>"
 
 
 def benchmark_matches(text: Column, index: ItemIndex) -> Column:
@@ -162,7 +184,7 @@ def item_indexes(benchmark: DataFrame, *, per_index: int = ITEMS_PER_INDEX) -> I
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item that it holds: doc_id, item_id, score and both overlaps.
+    """One row per document and benchmark item that it holds: doc_id, item_id, score and the overlaps.
 
     Every passage of every document is a query to the index. Null and empty texts hold none. Repeated
     documents give a row each; other columns are ignored.
