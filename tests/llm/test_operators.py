@@ -199,6 +199,16 @@ def test_main_text_is_the_article():
     assert html_text.main_text("") == html_text.main_text("<script>x") == ""
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', 'div class="content no-sidebar"', "form", 'article class="post category-social"'])
+def test_an_article_stays_whatever_its_wrapper_is_called(wrapper):
+    text, tag = "<h1>Title</h1><p>First, a text.</p><p>Then, more text.</p>", wrapper.split()[0]
+    comments = '<div id="comments"><article class="comment"><p>No, I disagree.</p></article></div>'
+    inner = text if tag == "article" else f"<article>{text}</article>"
+    assert html_text.main_text(f"<body><{wrapper}>{inner}</{tag}>{comments}") == "Title\nFirst, a text.\nThen, more text."
+    bare = f"<body><{wrapper}>{text}</{tag}><div class=sidebar><p>About us.</p></div>"
+    assert html_text.main_text(bare) == "Title\nFirst, a text.\nThen, more text."
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>a b")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in html_text.extract_pages(pages).collect()) == [0, 0, 3]

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe svg canvas object dialog".split()
+    "head script style noscript template nav footer aside button select textarea iframe svg canvas object dialog".split()
 )
-#: Words in an element's class or id that say the same.
+#: Words in an element's class or id that say the same, unless the element holds the article.
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav\w*|breadcrumbs?|comments?|respond|replies|"
     r"cookies?|consent|notices?|popup|modal|newsletter|subscribe|share|social|related|footer|disqus\w*)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them that stand for other people's texts or other pages, which are often marked as articles themselves.
+OTHERS_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|respond|replies|related|disqus\w*)(?:$|[\s_-])", re.IGNORECASE)
+#: Share of the page's unlinked text that such an element must exceed to count as the article beside an article or main element.
+MOST_BESIDE_SECTION = 0.9
 #: Elements that run on within a block; all others end it.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
@@ -43,9 +48,10 @@ LEAST_SCORE = 0.1
 
 @dataclass
 class Block:
-    """Text between two block boundaries, with the path of block elements from the root to it."""
+    """Text between two block boundaries, with the path of block elements from the root to it and their numbers."""
 
     path: tuple[str, ...]
+    within: tuple[int, ...]
     text: str
     linked: int
 
@@ -57,6 +63,10 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[str] = []
+        self.numbers: list[int] = []
+        self.started = 0
+        self.doubtful: dict[int, bool] = {}
+        self.sections: list[tuple[int, ...]] = []
         self.skipped: list[int] = []
         self.parts: list[str] = []
         self.links = self.linked = 0
@@ -64,12 +74,12 @@ class BlockParser(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(tuple(self.open), text, self.linked))
+            self.blocks.append(Block(tuple(self.open), tuple(self.numbers), text, self.linked))
         self.parts, self.linked = [], 0
 
     def close_to(self, depth: int) -> None:
         self.end_block()
-        del self.open[depth:]
+        del self.open[depth:], self.numbers[depth:]
         while self.skipped and self.skipped[-1] >= depth:
             self.skipped.pop()
 
@@ -78,8 +88,8 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
-        skip = tag in SKIPPED or (names and tag not in ("html", "body") and SKIPPED_NAMES.search(names))
-        if tag in INLINE and not skip:
+        doubtful = tag == "form" or (names and tag not in ("html", "body") and SKIPPED_NAMES.search(names))
+        if tag in INLINE and not doubtful:
             self.links += tag == "a"
             return
         if tag in REPEATED and tag in self.open and not (tag == "li" and self.open[-1] in ("ul", "ol")):
@@ -87,9 +97,15 @@ class BlockParser(HTMLParser):
         elif self.open and self.open[-1] == "p" and tag not in INLINE:
             self.close_to(len(self.open) - 1)
         self.end_block()
-        if skip or (tag == "header" and not SECTIONS.intersection(self.open)):
+        if tag in SKIPPED or (tag == "header" and not SECTIONS.intersection(self.open)):
             self.skipped.append(len(self.open))
         self.open.append(tag)
+        self.numbers.append(self.started)
+        if doubtful:
+            self.doubtful[self.started] = bool(OTHERS_NAMES.search(names))
+        if tag in SECTIONS and not self.skipped:
+            self.sections.append(tuple(self.numbers))
+        self.started += 1
         self.links = 0
 
     def handle_endtag(self, tag: str) -> None:
@@ -104,13 +120,31 @@ class BlockParser(HTMLParser):
             if self.links:
                 self.linked += len(data.strip())
 
+    def not_article(self) -> set[int]:
+        """The elements with a telling name, and forms, that do not hold the article.
+
+        One that is or contains an article or main element stays, and so does one with most of the page's
+        unlinked text; beside a short article element that takes nearly all of it, as a notice may be longer. Comments and related pages must contain the longest article or main element for that.
+        """
+        sizes: Counter[int] = Counter()
+        for block in self.blocks:
+            for number in {-1, *block.within}:
+                sizes[number] += max(0, len(block.text) - block.linked)
+        most = MOST_BESIDE_SECTION if self.sections else 0.5
+        small = {number for number in self.doubtful if sizes[number] <= most * sizes[-1]}
+        longest = max(self.sections, key=lambda section: sizes[section[-1]], default=())
+        others = {number for number in small if self.doubtful[number]}.difference(longest)
+        holders = {number for section in self.sections if others.isdisjoint(section) for number in section}
+        return others | (small - holders)
+
     @classmethod
     def read(cls, html: str) -> list[Block]:
         parser = cls()
         parser.feed(html)
         parser.close()
         parser.end_block()
-        return parser.blocks
+        left_out = parser.not_article() if parser.doubtful else set()
+        return [block for block in parser.blocks if left_out.isdisjoint(block.within)]
 
 
 def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
