@@ -209,6 +209,15 @@ def test_an_article_stays_whatever_its_wrapper_is_called(wrapper):
     assert html_text.main_text(bare) == "Title\nFirst, a text.\nThen, more text."
 
 
+def test_short_parts_of_an_article_without_an_article_element_stay():
+    long = "<p>" + "A long sentence of the text, with a comma, goes here. " * 6 + "</p>"
+    parts = "<ul>" + "<li>a short list item" * 5 + "</ul><table><tr><td>12<td>cell</table><pre>x = 1</pre>"
+    page = f"<body><div><ul><li><a href=a>Home</a><li><a href=b>News</a></ul></div><div>{long * 3}{parts}{long * 3}</div><div><p>(c) us</p><b>foot</b></div>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines.count("a short list item") == 5 and {"12", "cell", "x = 1"} <= set(lines)
+    assert not {"Home", "News", "foot"} & set(lines)
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, None, None), (1, "u", ""), (None, "u", "<p>a b")], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in html_text.extract_pages(pages).collect()) == [0, 0, 3]

@@ -39,6 +39,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 REPEATED = frozenset("p li dt dd tr td th option".split())
 SECTIONS = frozenset(("article", "main"))
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Ends of paths to single paragraphs and the like, which do not hold an article by themselves.
+LEAVES = frozenset((tag,) for tag in REPEATED | HEADINGS)
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 #: Neighbouring blocks' weights when ratios are smoothed in page order.
 SMOOTHING = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
@@ -147,13 +149,14 @@ class BlockParser(HTMLParser):
         return [block for block in parser.blocks if left_out.isdisjoint(block.within)]
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
-    """The paths that hold the article.
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article.
 
     A path's text and punctuation per block are its ratios. They are smoothed over neighbouring blocks in
     page order, averaged by path and multiplied; linked text does not count. A path is content if its
     score reaches a share of the highest one. So are paths in the same article or main element as the
-    highest, and headings beside content, unless they are mostly links.
+    highest, and headings beside content, unless they are mostly links. Without such an element, all blocks
+    stay that are not mostly links and lie in the lowest element that holds the content, such as short lists.
     """
     by_path: dict[tuple[str, ...], list[int]] = defaultdict(list)
     for number, block in enumerate(blocks):
@@ -163,8 +166,8 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     for numbers in by_path.values():
         ratios[numbers] = own[numbers].mean(0)
     edge = len(SMOOTHING) // 2
-    weight = np.convolve(np.ones(len(blocks)), SMOOTHING)[edge:-edge]
-    smooth = [np.convolve(ratios[:, n], SMOOTHING)[edge:-edge] / weight for n in range(2)]
+    near = np.convolve(np.ones(len(blocks)), SMOOTHING)[edge:-edge]
+    smooth = [np.convolve(ratios[:, n], SMOOTHING)[edge:-edge] / near for n in range(2)]
     plain = {path: own[numbers, 0].sum() * 2 >= sum(len(blocks[n].text) for n in numbers) for path, numbers in by_path.items()}
     score = {
         path: float(np.sqrt(ratios[numbers[0], 0] * smooth[0][numbers].mean()) * (1 + smooth[1][numbers].mean()))
@@ -172,20 +175,24 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     }
     highest = max(score, key=score.get)
     chosen = {path for path in score if score[path] >= LEAST_SCORE * score[highest] and plain[path]} | {highest}
+    weight = own[:, 0] * (1 + own[:, 1])
+    usual = np.median(weight[by_path[highest]])
+    content = [b.within[: len(b.path) - (b.path[-1:] in LEAVES)] for b, w in zip(blocks, weight, strict=True) if b.path in chosen and w >= LEAST_SCORE * usual]
+    holder = commonprefix(content)  # stray short lines on a content path, as in a page's foot, do not widen it
     section = next((n for n, tag in enumerate(highest) if tag in SECTIONS), None)
     for path in score:
         beside = path and path[-1] in HEADINGS and any(path[:-1] == other[: len(path) - 1] for other in chosen)
         within = section is not None and path[: section + 1] == highest[: section + 1]
         if plain[path] and (beside or within):
             chosen.add(path)
-    return chosen
+    inside = lambda block: section is None and block.within[: len(holder)] == holder and 2 * block.linked <= len(block.text)
+    return [block for block in blocks if block.path in chosen or inside(block)]
 
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text."""
     blocks = BlockParser.read(html)
-    chosen = content_paths(blocks) if blocks else set()
-    return "\n".join(block.text for block in blocks if block.path in chosen)
+    return "\n".join(block.text for block in content_blocks(blocks)) if blocks else ""
 
 
 def page_text(html: Column) -> Column:
