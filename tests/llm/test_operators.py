@@ -125,9 +125,8 @@ def test_one_document_of_each_group_stays(odd, none):
 def test_token_ids_are_the_tokenizers_own():
     file = tokenizer_text()
     plain = Tokenizer.from_str(file)
-    plain.encode_special_tokens = True
     encoder = TextEncoder(file)
-    for text in ["", " a  b\n", "<|endoftext|> don't", "Ünï 123 日本", words(1, 50)]:
+    for text in ["", " a  b\n", "<|endoftext|> don't", "a <|endoftext|><|endoftext|>\n b", "<|endoftext", "Ünï 123 日本", words(1, 50)]:
         assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 

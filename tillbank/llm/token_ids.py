@@ -26,14 +26,17 @@ def byte_of_letter() -> dict[str, int]:
 
 
 class TextEncoder:
-    """Gives the ids that ``tokenizers`` gives with the same file and no special tokens, in a third of the time."""
+    """Gives the ids that ``tokenizers`` gives with the same file and none added at the ends, in a third of the time.
+
+    Where a text holds one of the file's added tokens, such as ``<|endoftext|>``, it gets that token's own id.
+    """
 
     def __init__(self, tokenizer_json: str):
         file, letters = json.loads(tokenizer_json), byte_of_letter()
-        special = {token["content"] for token in file["added_tokens"]}
+        special = {token["content"]: token["id"] for token in file["added_tokens"]}
         ranks = {bytes(map(letters.__getitem__, k)): v for k, v in file["model"]["vocab"].items() if k not in special}
-        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers; none for an empty text."""
-        return self.encoding.encode_to_numpy(text, disallowed_special=())
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
