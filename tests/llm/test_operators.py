@@ -66,6 +66,18 @@ def test_distance_rejects_text_unlike_its_language(spark):
     assert not kept[99]
 
 
+def test_languages_without_listed_words_are_not_rejected(spark):
+    usual = "the cat and the dog of the house is in a garden that was for us "
+    russian = "и в не на я что он с как это по но они мы из у за то же дом сад река окно город книга".split()
+    rows = [(n, usual * 2 + words(n, 90) + ".", "en") for n in range(30)]
+    rows += [(100 + n, words(n, 130, russian) + ".", "ru") for n in range(30)] + [(200, words(1, 130, russian) + ".", "bg")]
+    rows.append((300, " ".join(w.upper() + "!!" for w in words(7, 130).split()), "ru"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in quality.judge_quality(docs).where("kept").collect()}
+    assert kept >= {*range(100, 130), 200} and 300 not in kept
+    assert set(quality.count_common_words(docs, ["en"])) == {"ru"}
+
+
 def brute_fingerprint(text):
     parts = (text or "").encode().lower().split()
     shingles = [b" ".join(parts[n : n + 3]) for n in range(len(parts) - 2)] or [b" ".join(parts)][: len(parts)]

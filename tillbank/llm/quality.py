@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbank.llm.tables import materialize
 
-#: The most common words of each language that has a reference.
+#: The most common words of some languages; those of others are counted.
 COMMON_WORDS = {
     "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "ist", "im", "nicht"),
     "en": ("the", "of", "and", "to", "in", "a", "is", "that", "it", "was", "for", "on", "are", "with", "as"),
     "es": ("de", "la", "que", "el", "en", "y", "a", "los", "se", "del", "las", "un", "por", "con", "no"),
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "qui", "dans"),
 }
+#: How many common words are counted out for another language, and how many words of text it must have.
+COMMON_PER_LANGUAGE, LEAST_LANGUAGE_WORDS = 15, 2_000
 #: Fewest words of a document, and greatest share of its words in repeated three-word windows.
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5
@@ -25,6 +27,10 @@ SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 
 
+def _words_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), "")
+
+
 def _left_of(text: Column, others: str) -> Column:
     """How many characters of ``text`` are left when runs of ``others`` are taken out."""
     return F.length(F.regexp_replace(text, others, "")).cast("long")
@@ -70,7 +76,7 @@ def measure(docs: DataFrame, common: list[str]) -> DataFrame:
     counts = [((F.length("listed") - left) / (len(w) + 2)).cast("long") for w, left in zip(common, without, strict=True)]
     base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", F.coalesce("text", F.lit("")).alias("text"))
     measured = (
-        base.withColumn("words", F.array_remove(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), ""))
+        base.withColumn("words", _words_of(text))
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
         .withColumn("n_symbols", _left_of(text, f"[^{SYMBOLS}]+"))
@@ -104,7 +110,21 @@ def jensen_shannon(shares: Column, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def language_references(measured: DataFrame, languages: list[str]) -> list[tuple[list[float], list[float]]]:
+def count_common_words(docs: DataFrame, known: list[str]) -> dict[str, tuple[str, ...]]:
+    """The most common words of each language that is not ``known`` and has enough text, over all its documents."""
+    others = docs.where(F.col("lang").isNotNull() & ~F.col("lang").isin(known))
+    words = others.select("lang", F.explode(_words_of(F.col("text"))).alias("word"))
+    counts = materialize(words.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("times")), "word-counts")
+    enough = counts.groupBy("lang").agg(F.sum("times").alias("total")).where(F.col("total") >= LEAST_LANGUAGE_WORDS)
+    order = Window.partitionBy("lang").orderBy(F.desc("times"), "word")
+    first = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= COMMON_PER_LANGUAGE)
+    found: dict[str, tuple[str, ...]] = {}
+    for row in first.join(enough, "lang", "left_semi").collect():
+        found[row["lang"]] = (*found.get(row["lang"], ()), row["word"])
+    return found
+
+
+def language_references(measured: DataFrame, languages: list[str]) -> dict[str, tuple[list[float], list[float]]]:
     """The character-class and common-word shares of each language over all its documents that pass the base rules.
 
     At most one row per entry of ``languages`` comes to the driver.
@@ -115,13 +135,13 @@ def language_references(measured: DataFrame, languages: list[str]) -> list[tuple
 
     sizes = measured.select(F.size("classes").alias("a"), F.size("common").alias("b")).first()
     if sizes is None:
-        return []
+        return {}
     known = measured.where(F.col("lang").isin(languages) & ~F.col("base_failed"))
     sums = known.groupBy("lang").agg(
         total("classes", sizes["a"]), total("common", sizes["b"]), F.sum("n_chars").alias("n_chars"), F.sum("n_words").alias("n_words")
     )
-    rows = sums.select(_shares(F.col("classes"), F.col("n_chars")), _shares(F.col("common"), F.col("n_words"))).collect()
-    return [(list(row[0]), list(row[1])) for row in rows]
+    rows = sums.select("lang", _shares(F.col("classes"), F.col("n_chars")), _shares(F.col("common"), F.col("n_words"))).collect()
+    return {row[0]: (list(row[1]), list(row[2])) for row in rows}
 
 
 def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = COMMON_WORDS) -> DataFrame:
@@ -129,9 +149,10 @@ def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = CO
 
     One row per row of ``docs`` (doc_id, text, lang): the counts, ``base_failed``, ``class_distance``,
     ``word_distance`` and ``kept``. A document is kept if it passes the base rules and neither distance
-    counts against it; a distance does not count below its least length, nor without any reference. A null
-    text has no words and fails. Null languages are compared with every reference, as all others are.
+    counts against it; a distance does not count below its least length, nor for a document whose language is
+    null or has no reference. A null text has no words and fails. Every language with enough text has a reference.
     """
+    common_words = common_words | count_common_words(docs, sorted(common_words))
     common = sorted({word for words in common_words.values() for word in words})
     few = F.col("n_words") < LEAST_WORDS
     repeated = 100 * F.col("n_repeat_words") > 100 * MOST_REPEATED * F.col("n_words")
@@ -139,7 +160,7 @@ def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = CO
     references = language_references(measured, sorted(common_words))
 
     def nearest(counts: str, total: str, which: int) -> Column:
-        distances = [jensen_shannon(_shares(F.col(counts), F.col(total)), pair[which]) for pair in references]
+        distances = [jensen_shannon(_shares(F.col(counts), F.col(total)), pair[which]) for pair in references.values()]
         return F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
 
     far = ((F.col("class_distance") > MOST_CLASS_DISTANCE) & (F.col("n_chars") >= LEAST_CLASS_CHARS)) | (
@@ -148,6 +169,6 @@ def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = CO
     return (
         measured.withColumn("class_distance", nearest("classes", "n_chars", 0))
         .withColumn("word_distance", nearest("common", "n_words", 1))
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far & F.col("lang").isin(list(references)), F.lit(False)))
         .drop("classes", "common", "lang", "n_chars")
     )
