@@ -134,6 +134,13 @@ def test_one_document_of_each_group_stays(odd, none):
     assert simhash.without_near_duplicates(none).count() == 0
 
 
+def test_different_texts_with_one_id_or_none_are_told_apart(spark):
+    one, two, three = words(1, 90), words(2, 90), words(3, 90)
+    rows = [(1, one), (1, two), (2, two), (None, three), (None, three), (None, one)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == sorted([one, two, three])
+
+
 def test_token_ids_are_the_tokenizers_own():
     file = tokenizer_text()
     plain = Tokenizer.from_str(file)

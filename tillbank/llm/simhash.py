@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbank.llm.components import connected_components
@@ -39,15 +39,15 @@ def simhash(text: bytes | None, words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a signed long) of every document."""
+def fingerprints(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
+    """``doc_id``, ``fingerprint`` (its 64 bits as a signed long) and ``others`` of every document."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(text) for text in texts], np.uint64).view(np.int64))
 
     text = F.col(text_column).cast("binary")
-    return docs.select(F.col(id_column).cast("long").alias("doc_id"), fingerprint(text).alias("fingerprint"))
+    return docs.select(F.col(id_column).cast("long").alias("doc_id"), fingerprint(text).alias("fingerprint"), *others)
 
 
 def anchors_of(half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +204,15 @@ def link_fingerprints(prints: DataFrame, *, max_bits: int = MAX_BITS, block: int
     return links
 
 
+def root_fingerprints(known: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """``fingerprint``, ``first`` over its documents, and the ``root`` that all fingerprints of a group share."""
+    distinct = materialize(known.groupBy("fingerprint").agg(first.alias("first")), "distinct-prints")
+    groups = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits=max_bits))
+    return distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -215,12 +224,8 @@ def near_duplicates(
     rows has a null ``component_id``. Repeated ids give a row each. Other columns are ignored.
     """
     known = materialize(fingerprints(docs, id_column, text_column), "fingerprints")
-    distinct = materialize(known.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
-    groups = connected_components(link_fingerprints(distinct.select("fingerprint"), max_bits=max_bits))
-    rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = root_fingerprints(known, F.min("doc_id"), max_bits)
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     labels = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return known.join(labels, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
@@ -230,9 +235,12 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each group of near duplicates, with all its columns: the one with the smallest id.
 
-    Of rows with that same id one stays. Rows with a null id cannot be told apart and all stay.
+    Of different texts with that id the one with the smallest hash stays, and of equal rows one. Null ids
+    come last.
     """
-    groups = near_duplicates(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id is null"))
+    known = materialize(fingerprints(docs, "doc_id", "text", F.xxhash64("text").alias("hash")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "hash")
+    rooted = root_fingerprints(known, F.min(order), MAX_BITS)
+    first = rooted.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.doc_id").alias("kept_id"), F.col("first.hash").alias("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(first["kept_id"]) & (F.xxhash64(docs["text"]) == first["kept_hash"])
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
