@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbank.llm import decontamination, html_text, language_id, licenses, packing, quality, simhash, toxicity, warc
+from tillbank.llm import (
+    decontamination,
+    html_text,
+    language_id,
+    licenses,
+    packing,
+    periodic_runs,
+    quality,
+    simhash,
+    token_alignment,
+    toxicity,
+    warc,
+)
 from tillbank.llm.tables import fold_number
 from tillbank.llm.token_ids import tokenizer_text
 from tillbank.sources.tables import table_path
@@ -79,3 +91,35 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that stands in a document."""
     return decontamination.find_benchmark_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(
+        read(spark, data_dir, "documents"),
+        tokenizer_text(),
+        token_alignment.piece_model(),
+        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+    )
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, the longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the one that starts first counts, then the one with the smaller period.
+    """
+    best = F.array_max(F.transform("runs", lambda run: F.struct(run["length"], -run["start"], -run["period"])))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    found = periodic_runs.find_runs(docs).select("*", best.alias("best"))
+    start, length, period = -F.col("best.col2"), F.col("best.length"), -F.col("best.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
