@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbank.llm import (
     decontamination,
+    disclosure,
     html_text,
     language_id,
     licenses,
@@ -123,3 +124,17 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, counted by kind, with the words that would give it away."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = disclosure.sanitize(read(spark, data_dir, "documents"))
+    base = F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "term")), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, disclosure.KINDS[:4]), base, listed(F.col("spans")).alias("spans"), count("term"), "sanitized")
