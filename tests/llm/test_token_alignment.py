@@ -1,9 +1,9 @@
 """Token alignment against a comparison of all token pairs' byte ranges."""
 
 import itertools
+import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,14 +55,19 @@ def test_alignment_equals_a_comparison_of_byte_ranges(spark, aligner, block_pair
     assert not plain[8][0] and plain[5][0]
 
 
-def test_links_are_the_same_in_pieces(monkeypatch):
-    chosen = np.random.default_rng(1)
-    ids_a, ids_b = chosen.integers(0, 9, 500), chosen.integers(0, 9, 400)
-    cuts_a, cuts_b = np.array([3, 4, 300, 500]), np.array([1, 90, 91, 400])
-    whole = token_alignment.expand_links(ids_a, ids_b, cuts_a, cuts_b)
-    monkeypatch.setattr(token_alignment, "LINKS_AT_ONCE", 100)
-    for one, other in zip(whole, token_alignment.expand_links(ids_a, ids_b, cuts_a, cuts_b), strict=True):
-        assert (one == other).all()
+@pytest.mark.parametrize("large", [1, 10**6])
+def test_parts_of_a_text_have_the_tokens_of_the_whole(aligner, large, monkeypatch):
+    monkeypatch.setattr(token_alignment, "LARGE_GROUP", large)
+    aligner.known.clear()
+    chosen = random.Random(8)
+    pieces = [" ", "  ", "\n", "\t", "a", "the", "'s", "12", "é", "日本", "🙂", "\u00a0", "\u2003", "\x1c", ".", "<s>"]
+    for _ in range(3_000):
+        text = "".join(chosen.choices(pieces, k=chosen.randint(1, 12)))
+        groups, links = brute(aligner, text)
+        found = aligner.align(text)
+        aligner.known.clear() if chosen.random() < 0.1 else None
+        assert found[4] == ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
+        assert dict(zip(found[5].tolist(), found[6].tolist(), strict=True)) == Counter(a * token_alignment.PIECES + b for a, b in links)
 
 
 def test_no_documents(spark):
