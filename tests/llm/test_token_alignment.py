@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillbank.llm import token_alignment
 from tillbank.llm.token_ids import tokenizer_text
@@ -72,5 +71,5 @@ def test_parts_of_a_text_have_the_tokens_of_the_whole(aligner, large, monkeypatc
 
 def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    aligned = token_alignment.align_tokens(none, tokenizer_text(), token_alignment.piece_model(), keep_groups=lambda groups: F.sha2(groups, 256))
+    aligned = token_alignment.align_tokens(none, tokenizer_text(), token_alignment.piece_model(), keep_groups=str.title)
     assert aligned.count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,7 +102,7 @@ def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
         read(spark, data_dir, "documents"),
         tokenizer_text(),
         token_alignment.piece_model(),
-        keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)),
+        keep_groups=lambda groups: hashlib.sha256(groups.encode()).hexdigest() if groups else "",
     )
     return aligned.withColumnRenamed("groups", "groups_sha256")
 

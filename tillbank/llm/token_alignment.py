@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbank.llm.tables import materialize
@@ -169,7 +169,7 @@ class TokenAligner:
 ALIGNED = "block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<int>, uses array<long>"
 
 
-def align_batches(tokenizer_json: str, model: bytes, block_pairs: int):
+def align_batches(tokenizer_json: str, model: bytes, keep_groups: Callable[[str], str], block_pairs: int):
     """Align texts and number them into blocks of about ``block_pairs`` distinct pairs a document."""
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,7 +179,8 @@ def align_batches(tokenizer_json: str, model: bytes, block_pairs: int):
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = aligner.align((text or b"").decode("utf-8", "replace"))
-                rows.append((block, doc_id, *(found or nothing)))
+                n_a, n_b, n_groups, n_links, groups, pairs, uses = found or nothing
+                rows.append((block, doc_id, n_a, n_b, n_groups, n_links, keep_groups(groups), pairs, uses))
                 held, letters = held + len(rows[-1][7]), letters + len(rows[-1][6])
                 if held >= block_pairs:
                     block, held = block + 1, 0
@@ -225,7 +226,7 @@ def align_tokens(
     tokenizer_json: str,
     model: bytes,
     *,
-    keep_groups: Callable[[Column], Column] = lambda groups: groups,
+    keep_groups: Callable[[str], str] = str,
     block_pairs: int = BLOCK_PAIRS,
 ) -> DataFrame:
     """Align the tokens of two tokenizers in every document and weigh the links by the corpus.
@@ -238,7 +239,7 @@ def align_tokens(
     empty ``groups``. Repeated rows count as documents of their own. Other columns are ignored.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    aligned = rows.mapInPandas(align_batches(tokenizer_json, model, block_pairs), ALIGNED)
-    aligned = materialize(aligned.withColumn("groups", keep_groups(F.col("groups"))), "aligned-tokens")
+    aligned = rows.mapInPandas(align_batches(tokenizer_json, model, keep_groups, block_pairs), ALIGNED)
+    aligned = materialize(aligned, "aligned-tokens")
     counted = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
     return aligned.groupBy("block").cogroup(corpus_counts(aligned).groupBy("block")).applyInPandas(add_up, counted)
