@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillbank.config import STORED_SCHEMAS
 from tillbank.operators import maintenance as M
 from tillbank.operators import relational as Q
-from tillbank.operators.settlement import settle
-from tillbank.plans.store import Store
+from tillbank.operators.settlement import settle_tenders
+from tillbank.plans.books import Correction, correct_one, shifts_between
+from tillbank.plans.store import CurrentTables, Store
 from tillbank.sources.tables import Tables
 from tillbank.sources.tables import scan_table as read_named
 
@@ -268,35 +269,31 @@ def append_rows(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 def update_where(spark: SparkSession, data_dir: str, condition_value: str = "nova credito",
                  new_value: str = "NOVA CREDITO", store: Store | None = None) -> DataFrame:
-    """Rename matching tenders, rewrite the stored table, and re-settle the changed rows."""
-    t = Tables(spark, data_dir)
+    """Rename matching tenders in the stored table, and settle the changed rows anew; every tender, with ``changed``."""
     store = store or Store.fresh(spark, "update")
-    updated = store.overwrite("tender_update", M.update_where(t.tender_total, {"name": new_value}, F.col("name") == condition_value))
-    raw = updated.select("id", "report_id", "name", "value")
-    resettled = settle(raw.join(updated.where("changed").select("id"), "id", "left_semi"),
-                       t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday)
-    store.overwrite("settled_change", resettled.select("id", "type_id", "payment_date", "payment_value"))
-    return updated.select("id", "report_id", "name", "value", "changed")
+    t = CurrentTables(store, data_dir)
+    renamed = M.update_where(t.tender_total, {"name": new_value}, F.col("name") == condition_value)
+    quoted = [value.replace("\\", "\\\\").replace("'", "\\'") for value in (condition_value, new_value)]
+    correct_one(t, Correction("tender_total", f"name = '{quoted[0]}'", {"name": f"'{quoted[1]}'"}))
+    if not store.exists("settled_tender"):
+        store.overwrite("settled_tender", settle_tenders(t.tender_total, t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday))
+    return renamed.select("id", "report_id", "name", "value", "changed")
 
 
-def delete_where(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Delete zero-value bank entries and rewrite the stored table."""
-    t = Tables(spark, data_dir)
-    store = store or Store.fresh(spark, "delete")
-    return store.overwrite("bank_entry", M.delete_where(t.bank_entry, F.col("value") == 0))
+def delete_where(spark: SparkSession, data_dir: str, store: Store | None = None, condition: str | None = "value = 0") -> DataFrame:
+    """Delete the stored bank entries that meet an SQL condition (None: all); returns those that remain."""
+    t = CurrentTables(store or Store.fresh(spark, "delete"), data_dir)
+    correct_one(t, Correction("bank_entry", "true" if condition is None else condition))
+    return t.bank_entry
 
 
 def delete_cascade(spark: SparkSession, data_dir: str, from_date: str = "2024-12-24", to_date: str = "2024-12-31",
                    store: Store | None = None) -> DataFrame:
-    """Delete shifts of a date range together with their tenders; rewrite both tables."""
-    t = Tables(spark, data_dir)
-    store = store or Store.fresh(spark, "cascade")
-    doomed = F.to_date("start_time").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date"))
-    shifts, tenders = M.delete_cascade(t.shift_report, t.tender_total, doomed, "report_id")
-    s = store.overwrite("shift_report", shifts)
-    k = store.overwrite("tender_total", tenders)
-    return s.select(F.lit("shift_report").alias("table_name"), "id").unionByName(
-        k.select(F.lit("tender_total").alias("table_name"), "id"))
+    """Delete the stored shifts of a date range together with their tenders; returns the ids that remain in both tables."""
+    t = CurrentTables(store or Store.fresh(spark, "cascade"), data_dir)
+    correct_one(t, Correction("shift_report", shifts_between(from_date, to_date)))
+    return t.shift_report.select(F.lit("shift_report").alias("table_name"), "id").unionByName(
+        t.tender_total.select(F.lit("tender_total").alias("table_name"), "id"))
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

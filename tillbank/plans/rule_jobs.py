@@ -12,7 +12,8 @@ from tillbank.operators.reconcile import entries_with_date
 from tillbank.operators.rules import changed_rules
 from tillbank.operators.seeding import seed_if_absent, stored_rule_rows
 from tillbank.operators.settlement import with_shift
-from tillbank.plans.store import Store
+from tillbank.plans.books import DAY_TOTALS, add_up_days
+from tillbank.plans.store import CurrentTables, Store
 from tillbank.sources.seeds import seed_rows_with_supplied
 from tillbank.sources.tables import Tables
 
@@ -56,8 +57,8 @@ def seed_rules(spark: SparkSession, data_dir: str, store: Store | None = None) -
 def apply_rule_changes(spark: SparkSession, data_dir: str, tender_changes: Sequence[dict] = (LOWER_CASE_CREDIT,),
                        entry_changes: Sequence[dict] = (LOWER_CASE_DEPOSIT,), store: Store | None = None) -> DataFrame:
     """Store changed tender and entry rules, settle and classify again, and list every row that they change."""
-    t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "rule-changes")
+    t = CurrentTables(store, data_dir)
     rules = {name: _current(store, t, name) for name in ("tender_rule", "entry_rule")}
     sold = with_shift(t.tender_total, t.shift_report)
     tenders = changes.resettle(sold, rules["tender_rule"], changed_rules(rules["tender_rule"], list(tender_changes)), t.fee_rate, t.bank_holiday)
@@ -70,6 +71,8 @@ def apply_rule_changes(spark: SparkSession, data_dir: str, tender_changes: Seque
     store.overwrite("settled_tender", tenders.select(
         "id", "report_id", "name", "value", *[F.col(f"new_{c}").alias(c) for c in changes.SETTLED]))
     store.overwrite("classified_entry", entries.select("id", "statement_id", "date", "name", "value", F.col("new_type_id").alias("type_id")))
+    if store.exists(DAY_TOTALS):
+        add_up_days(store)
     # The rules are stored last, so a run that stops before has them still to apply.
     store.overwrite("tender_rule", changed_rules(rules["tender_rule"], list(tender_changes)))
     store.overwrite("entry_rule", changed_rules(rules["entry_rule"], list(entry_changes)))

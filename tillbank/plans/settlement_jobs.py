@@ -21,7 +21,7 @@ from tillbank.operators.calendar import BusinessCalendar, roll_business_day as r
 from tillbank.operators.matching import match_payouts as match_rows, receivables_by_month as monthly_receivables
 from tillbank.operators.rules import classify_entries, classify_finishers as classify_names, classify_tenders, rule_matches
 from tillbank.plans.loading import rows_for_keys
-from tillbank.plans.store import Store
+from tillbank.plans.store import CurrentTables, Store
 from tillbank.session import ensure_checkpoint_dir
 from tillbank.sources.tables import Tables
 
@@ -84,8 +84,8 @@ def _classified(t: Tables, start_date=None, end_date=None) -> DataFrame:
 
 def settle_tenders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Settle every tender that has a shift and store the result; orphans are stored as violations."""
-    t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "settle")
+    t = CurrentTables(store, data_dir)
     store.overwrite("violation", S.orphan_tenders(t.tender_total, t.shift_report).select(
         F.lit("tender_total").alias("table_name"), "id", F.lit("missing_parent").alias("rule")
     ))
@@ -162,9 +162,9 @@ def roll_business_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finisher_report_lookup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Each tender with its shift's date and number; orphans flagged and stored as violations."""
-    t = Tables(spark, data_dir)
-    out = S.finisher_report_lookup(t.tender_total, t.shift_report)
     store = store or Store.fresh(spark, "lookup")
+    t = CurrentTables(store, data_dir)
+    out = S.finisher_report_lookup(t.tender_total, t.shift_report)
     written = store.overwrite("tender_lookup", out)
     store.overwrite("violation", written.where("orphan").select(
         F.lit("tender_total").alias("table_name"), "id", F.lit("missing_parent").alias("rule")
@@ -195,8 +195,8 @@ def iso_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_bank_entries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Every bank entry with its bank date and payment type, stored as the classified entry table."""
-    t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "classify")
+    t = CurrentTables(store, data_dir)
     return store.overwrite("classified_entry", R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule))
 
 
@@ -238,8 +238,8 @@ def store_cells(store: Store, result: DataFrame, verified_on) -> DataFrame:
 def reconcile(spark: SparkSession, data_dir: str, start_date=None, end_date=None, store: Store | None = None,
               verified_on=None, **kw) -> DataFrame:
     """Flagship: expected against received money for every day and payment type of the range."""
-    t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "reconcile")
+    t = CurrentTables(store, data_dir)
     verified_on = verified_on or dt.datetime.now().replace(microsecond=0)
     return store_cells(store, _reconciled(t, start_date, end_date, **kw), verified_on)
 
@@ -320,15 +320,17 @@ def verification_totals(spark: SparkSession, data_dir: str, start_date=None, end
 
 def link_members(spark: SparkSession, data_dir: str, start_date=None, end_date=None, store: Store | None = None) -> DataFrame:
     """Every settled tender and classified entry with its cell; the cell key is stored on both."""
-    t = Tables(spark, data_dir)
     store = store or Store.fresh(spark, "link")
+    t = CurrentTables(store, data_dir)
     settled = store.overwrite("settled_tender", _settled(t).select(
         "id", "report_id", "name", "value", "type_id", "payment_date", "payment_value"
     ))
     classified = store.overwrite("classified_entry", R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule))
     lo, hi = R.resolve_bounds(settled, t.bank_day, start_date, end_date)
     linked = store.overwrite("member", R.link_members(settled, classified, lo, hi))
-    store.overwrite("tender_total", settled.withColumn("verification_id", R.cell_in_range("payment_date", lo, hi)))
+    orphans = S.orphan_tenders(t.tender_total, t.shift_report)
+    linked_tenders = settled.withColumn("verification_id", R.cell_in_range("payment_date", lo, hi))
+    store.overwrite("tender_total", linked_tenders.unionByName(orphans, allowMissingColumns=True))
     store.overwrite("bank_entry", classified.withColumn("verification_id", R.cell_in_range("date", lo, hi)))
     return linked.select("side", "member_id", "date", "type_id", "in_cell")
 
@@ -338,7 +340,7 @@ def store_verifications(spark: SparkSession, data_dir: str, start_date=None, end
     """Write one verification cell per day and type of the range, replacing earlier cells there."""
     verified_on = verified_on or dt.datetime.now().replace(microsecond=0)
     store = store or Store.fresh(spark, "verify")
-    t = Tables(spark, data_dir)
+    t = CurrentTables(store, data_dir)
     store_cells(store, _reconciled(t, start_date, end_date), verified_on)
     return store.read("verification")
 
