@@ -325,3 +325,32 @@ def test_one_changed_word_does_not_hide_a_benchmark_item():
         assert [m["item_id"] for m in index.matches(f"{words(1, 90, names)} {' '.join(copy)} {words(2, 90, names)}")] == [3]
     question = items[3][1].split(". ")[0]
     assert index.matches(f"{question}. {words(5, 60)}") == []
+
+
+def test_odd_markup_does_not_stop_a_page():
+    """The pages are deliberately broken."""
+    assert html_text.main_text("<p>a, b.</p><![foo[x]]><![if !IE]><p>c, d.</p><![endif]><![CDATA[ > ]]><p>e, f.</p><![") == "a, b.\nc, d.\ne, f."
+    chosen = random.Random(4)
+    for _ in range(300):
+        html_text.main_text("".join(chosen.choices(["<", ">", "![", "]]>", "<!", "--", "/", "p", "<div>", "</div>", "<a href='", "&#", "x", " ", "\0", "é"], k=60)))
+    assert html_text.main_text("<div>a, " * 100_000).count("\n") == 99_999
+
+
+def test_languages_are_chosen_only_where_they_can_be_told(spark, odd, none):
+    english, greek = "the quick brown fox jumps over lazy dogs".split(), "το και της ένα είναι για με από".split()
+    rows = [(n, words(n, 60, (english, greek)[n % 2]), ("en", "el")[n % 2]) for n in range(80)] + [(90, "½ ② 3", "en"), (91, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    net = language_id.fit_language_network(docs)
+    kept = lambda *args, **options: {r["doc_id"] for r in language_id.keep_languages(*args, **options).collect()}
+    assert kept(docs, net) == kept(docs, None) == set(range(80))
+    assert kept(docs, net, wanted=["el"]) == set(range(1, 80, 2)) and kept(docs, net, least_score=1.1) == set()
+    assert docs.where("doc_id = 90").select(language_id.predict_language(F.col("text"), net)["lang_pred"]).first()[0] == "und"
+    assert language_id.keep_languages(odd, None).columns == odd.columns and kept(none, None) == set()
+
+
+def test_offending_sentences_stand_as_in_the_text():
+    """The insult is made up for the test."""
+    model = toxicity.SentenceModel({"zorkhead": 30.0})
+    text = "İstanbul İzmir. You are a zorkhead. Other fine words."
+    odds, starts = model.scores(text)
+    assert [s["text"] for s in toxicity.locate(text, odds, starts, 0.5)] == ["You are a zorkhead."]

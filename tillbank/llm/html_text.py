@@ -44,6 +44,8 @@ LEAVES = frozenset((tag,) for tag in REPEATED | HEADINGS)
 PUNCTUATION = re.compile(r"[.,;:!?、。]")
 #: Neighbouring blocks' weights when ratios are smoothed in page order.
 SMOOTHING = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
+#: Elements inside this many others count as beside each other, so that unclosed ones do not nest without end.
+DEEPEST = 200
 #: Paths are content from this share of the highest path's score.
 LEAST_SCORE = 0.1
 
@@ -71,7 +73,13 @@ class BlockParser(HTMLParser):
         self.sections: list[tuple[int, ...]] = []
         self.skipped: list[int] = []
         self.parts: list[str] = []
-        self.links = self.linked = 0
+        self.links = self.linked = self.beyond = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over ``<![...``, as browsers do, whatever it holds; one without an end takes the rest of the page."""
+        mark = "]]>" if self.rawdata.startswith("<![CDATA[", i) else ">"
+        end = self.rawdata.find(mark, i)
+        return end + len(mark) if end >= 0 else len(self.rawdata)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -99,6 +107,9 @@ class BlockParser(HTMLParser):
         elif self.open and self.open[-1] == "p" and tag not in INLINE:
             self.close_to(len(self.open) - 1)
         self.end_block()
+        if len(self.open) >= DEEPEST:
+            self.beyond += 1
+            return
         if tag in SKIPPED or (tag == "header" and not SECTIONS.intersection(self.open)):
             self.skipped.append(len(self.open))
         self.open.append(tag)
@@ -111,7 +122,10 @@ class BlockParser(HTMLParser):
         self.links = 0
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in self.open:
+        if self.beyond and tag not in INLINE:
+            self.end_block()
+            self.beyond -= 1
+        elif tag in self.open:
             self.close_to(len(self.open) - 1 - self.open[::-1].index(tag))
         elif tag == "a":
             self.links = max(0, self.links - 1)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +22,8 @@ TRAINING_DOCUMENTS = 1_000
 TRAINING_WINDOWS = 4
 #: The language of a text without a letter.
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: A document's language must be this many times as likely as by chance; below that, no language fits the text.
+LEAST_LIFT = 1.1
 
 
 @dataclass
@@ -166,7 +166,7 @@ def predict_language(text: Column, net: ByteNetwork | None) -> Column:
         for batch in batches:
             texts = [text or b"" for text in batch]
             result = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-            known = [n for n, text in enumerate(texts) if reader and LETTER.search(text.decode("utf-8", "replace"))]
+            known = [n for n, text in enumerate(texts) if reader and any(map(str.isalpha, text.decode("utf-8", "replace")))]
             for start in range(0, len(known), 64):
                 rows = known[start : start + 64]
                 found = reader.read([texts[n] for n in rows])
@@ -175,3 +175,18 @@ def predict_language(text: Column, net: ByteNetwork | None) -> Column:
             yield result
 
     return predict(text.cast("binary"))
+
+
+def keep_languages(docs: DataFrame, net: ByteNetwork | None, *, wanted: Sequence[str] | None = None, least_score: float | None = None) -> DataFrame:
+    """The documents in one of the ``wanted`` languages (None: in any that the network knows), with all their columns.
+
+    Texts whose best language has less than ``least_score`` go, as do null texts and those without a letter. By
+    default that is hardly more than chance, so texts that mix two known languages stay.
+    Without a network, as for a corpus without labels, no language can be told and every text with a letter stays.
+    """
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
+    if net is None:
+        return docs
+    found = predict_language(docs["text"], net)
+    fits = found["score"] >= (min(0.9, LEAST_LIFT / len(net.languages)) if least_score is None else least_score)
+    return docs.where(fits if wanted is None else fits & found["lang_pred"].isin(*wanted))

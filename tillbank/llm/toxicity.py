@@ -33,6 +33,11 @@ PARTS = re.compile(r"\w+|[.!?\n]")
 ENDS = frozenset(".!?\n")
 
 
+def split_words(text: str) -> list[str]:
+    """The words, in lower case, and ends of sentences; as many as ``PARTS`` finds in the text as it stands."""
+    return [*map(str.lower, PARTS.findall(text))]
+
+
 def features(word: str) -> tuple[str, str]:
     """The word itself and its beginning, marked by a star."""
     return word, word[:BEGINNING] + "*"
@@ -62,8 +67,8 @@ class SentenceModel(dict):
         return weight
 
     def scores(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The log-odds of each sentence, and the index of its first part in ``PARTS.findall(text)``."""
-        parts = PARTS.findall(text.lower())
+        """The log-odds of each sentence, and the index of its first part in :func:`split_words`."""
+        parts = split_words(text)
         if not parts:
             return np.array([PLAIN_SENTENCE]), np.zeros(0, int)
         values = np.fromiter(map(self.__getitem__, parts), float, len(parts))
@@ -87,7 +92,7 @@ def train(texts: list[str], toxic: np.ndarray, *, steps: int = 300, rate: float
     Gradient steps (Adam) on the log loss, each class weighing the same. Weights shrink towards zero and are
     never negative, so that only features with evidence keep one and no other word makes up for them.
     """
-    split = [PARTS.findall(text.lower()) for text in texts]
+    split = [split_words(text) for text in texts]
     seen: tuple[Counter, Counter] = Counter(), Counter()
     for parts, label in zip(split, toxic.tolist(), strict=True):
         seen[label].update({f for word in set(parts) - ENDS for f in features(word)})
@@ -169,8 +174,6 @@ def locate(text: str, odds: np.ndarray, starts: np.ndarray, threshold: float) ->
         return []
     chances = 1 / (1 + np.exp(-odds))
     places = np.fromiter((m.start() for m in PARTS.finditer(text)), int)
-    if len(places) <= starts[-1]:  # lower-casing changed the number of words, which a few letters do
-        return []
     edges = np.r_[places[starts], len(text)]
     chosen = np.flatnonzero(chances >= min(threshold, chances.max()))
     return [{"text": text[edges[n] : edges[n + 1]].strip(), "score": float(chances[n])} for n in chosen]
