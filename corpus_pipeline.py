@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbank.llm import queries
 from tillbank.llm.decontamination import without_benchmark_items
-from tillbank.llm.language_id import UNDETERMINED, predict_language
+from tillbank.llm.language_id import keep_languages
 from tillbank.llm.packing import pack_documents
 from tillbank.llm.simhash import without_near_duplicates
 from tillbank.llm.tables import materialize
@@ -18,10 +18,16 @@ from tillbank.llm.token_ids import tokenizer_text
 from tillbank.llm.toxicity import score_toxicity
 
 
+#: Languages to train on; None keeps every language that the network knows.
+LANGUAGES: list[str] | None = None
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those with a null text or without a letter."""
-    predicted = predict_language(docs["text"], queries.language_network(spark, data_dir))
-    return docs.where(predicted["lang_pred"] != UNDETERMINED)
+    """Keep documents in ``LANGUAGES``; those that fit no language and those without a letter go.
+
+    The network learns from the ``lang`` labels of ``documents``. Where there are none, every text with a letter stays.
+    """
+    return keep_languages(docs, queries.language_network(spark, data_dir), wanted=LANGUAGES)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
