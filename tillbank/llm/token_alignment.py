@@ -24,7 +24,7 @@ BLOCK_PAIRS = 1_000_000
 #: A space and what follows it, up to the next space after a visible character. A single last space has no part of its own.
 PART = re.compile(r" [^ ]*(?:(?<=\s) [^ ]*| \Z)*")
 #: How many parts of a text a task remembers, and how long they may be.
-KEPT_PARTS, KEPT_LETTERS = 250_000, 50
+KEPT_PARTS, KEPT_LETTERS = 400_000, 50
 #: Links of one group beyond which its id pairs are counted instead of listed.
 LARGE_GROUP = 1_000_000
 #: Characters of group texts that leave a task together.
@@ -121,10 +121,11 @@ class TokenAligner:
         whole = "".join(parts)
         ids_a, ids_b = self.encoding.encode_ordinary(whole), self.model.encode(whole[1:])
         text = whole.encode()
-        if b"".join(map(self.pieces.__getitem__, ids_b)) != text or self.encoding.decode_bytes(ids_a) != text:
-            return [None] if len(parts) == 1 else [found for part in parts for found in self._learn([part])]
-        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+        ids_a, pieces = np.array(ids_a), b"".join(map(self.pieces.__getitem__, ids_b))
         ends = self.entry_sizes[ids_a].cumsum()
+        if pieces != text or ends[-1] != len(text):  # byte-level tokens are the text's own bytes, so their length tells
+            return [None] if len(parts) == 1 else [found for part in parts for found in self._learn([part])]
+        ids_b = np.array(ids_b)
         cuts_a, cuts_b = cut_groups(ends, self.piece_sizes[ids_b].cumsum())
         pairs, uses, link_ends = expand_links(ids_a, ids_b, cuts_a, cuts_b)
         groups, text_ends = self._write_groups(ids_a, ids_b, cuts_a, cuts_b)
