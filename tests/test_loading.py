@@ -1,6 +1,7 @@
 """Loads that stop half-way, bad files among good ones, and changes to single days only."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillbank.operators.settlement import latest_rate_column, net_value, rate_ro
 from tillbank.plans import loading as L
 from tillbank.plans import settlement_jobs as SJ
 from tillbank.plans.store import Store
-from tillbank.streaming.incremental import ingest_batch, reconcile_days
+from tillbank.streaming.incremental import ingest_batch, load_waiting, reconcile_days
 
 NEXT_DAY = REPORT.replace("18/04/2025", "19/04/2025").replace("17/04/2025", "18/04/2025")
 
@@ -31,7 +32,7 @@ def test_a_load_stopped_at_any_write_resumes_to_the_same_rows_and_log(spark, mon
     clean = Store.fresh(spark, "clean")
     load(clean)
     append = Store.append
-    for stop_at in (1, 2, 3):
+    for stop_at in (1, 2, 3, 4):
         store, writes = Store.fresh(spark, "stopped"), []
 
         def half_written(self, name, df):
@@ -50,6 +51,8 @@ def test_a_load_stopped_at_any_write_resumes_to_the_same_rows_and_log(spark, mon
         rows, log = _content(store, kind, table)
         assert rows == _content(clean, kind, table)[0]
         assert log == _content(clean, kind, table)[1]
+        archived = [r.path for r in store.read(L.ARCHIVE).collect()]
+        assert sorted(archived) == sorted(r.path for r in files.collect())
 
 
 def test_bad_files_are_rejected_one_by_one(spark):
@@ -107,3 +110,29 @@ def test_every_digit_of_a_rate_counts(spark):
     row = spark.range(1).select(F.lit("t").alias("t"), F.lit(10**18).alias("v"))
     exact = latest_rate_column(F.col("t"), rate_rows(rates), exact=True)
     assert row.select(net_value(F.col("v"), exact, exact=True)).first()[0] == 699999999999999960
+
+
+def test_a_load_without_a_readable_file_fails(spark):
+    rules, rates, holidays, erules, _ = _dims(spark)
+    broken = REPORT.replace("17/04/2025", "99/04/2025").encode()  # made up for the test
+    store, bad = Store.fresh(spark, "unreadable"), _files(spark, [("x", broken), ("y", broken)])
+    with pytest.raises(ValueError, match="could be read"):
+        L.load_reports(bad, rules, rates, holidays, store)
+    assert {r.status for r in L.file_log(store).collect()} == {"rejected"} and store.read(L.ARCHIVE).count() == 2
+    L.load_reports(_files(spark, [("a", REPORT.encode()), ("x", broken)]), rules, rates, holidays, store)
+    L.load_statements(_files(spark, []), erules, store)
+
+
+def test_old_files_are_taken_from_the_inbox_once(spark, tmp_path):
+    rules, rates, holidays, erules, types = _dims(spark)
+    tables = {"tender_rule": rules, "fee_rate": rates, "bank_holiday": holidays, "entry_rule": erules, "payment_type": types}
+    store, inbox = Store.fresh(spark, "inbox-test"), tmp_path / "bank"
+    inbox.mkdir()
+    for name, age in (("new.csv", 0), ("old.csv", 400)):
+        (inbox / name).write_bytes(STATEMENT.encode())
+        when = dt.datetime.now().timestamp() - age * 86_400
+        os.utime(inbox / name, (when, when))
+        for _ in range(2):
+            load_waiting(spark, str(inbox), "bank", store, tables, str(tmp_path))
+    lines = spark.read.text(str(inbox / "new.csv")).where("value like '%/%'").count()
+    assert store.read("bank_row").count() == 2 * lines and {r.path for r in store.read(L.ARCHIVE).collect()} == {"bank/new.csv", "bank/old.csv"}

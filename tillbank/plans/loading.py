@@ -24,6 +24,8 @@ from tillbank.sources.reports import file_verdicts, report_lines, typed_report_r
 from tillbank.sources.statements import parse_statements, typed_statement_rows
 
 FILE_LOG = "file_log"
+#: Every consumed file as it was read, rejected ones too.
+ARCHIVE = "file_archive"
 PENDING = "pending"
 
 
@@ -207,6 +209,7 @@ def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> Dat
     if not pending.isEmpty() and store.exists(rows_table):
         written = store.read(rows_table).join(pending, "path", "left_semi").groupBy("path").agg(
             F.count(F.lit(1)).alias("n_rows")).checkpoint()
+        archive_files(files.join(written, "path", "left_semi"), store, kind)
         store.append(FILE_LOG, written.select(
             "path", F.lit(kind).alias("kind"), F.lit("loaded").alias("status"),
             F.lit(None).cast("string").alias("reason"), "n_rows"))
@@ -214,6 +217,20 @@ def _unlogged(files: DataFrame, store: Store, kind: str, rows_table: str) -> Dat
     return files.join(finished, "path", "left_anti")
 
 
+def archive_files(files: DataFrame, store: Store, kind: str) -> None:
+    """Keep a copy of each consumed file in the store, unless it has one from a run that stopped."""
+    if store.exists(ARCHIVE):
+        files = files.join(store.read(ARCHIVE).where(F.col("kind") == kind).select("path"), "path", "left_anti")
+    store.append(ARCHIVE, files.select("path", F.lit(kind).alias("kind"), "modification_time", "length", "content"))
+
+
+def require_readable(files: DataFrame, store: Store, kind: str) -> None:
+    """Fail if there were files to load and every one of them is rejected."""
+    log = file_log(store, kind).join(files.select("path"), "path", "left_semi")
+    if log.where(F.col("status") != "rejected").isEmpty() and not log.isEmpty():
+        raise ValueError(f"none of the {kind} files could be read; the store's file log has a reason for each")
+
+
 def rows_of_finished_files(files: DataFrame, store: Store, kind: str, rows_table: str) -> DataFrame | None:
     """Stored rows of those ``files`` that an earlier run of the same batch began or finished; None without any."""
     if not store.exists(FILE_LOG) or not store.exists(rows_table):
@@ -268,6 +285,7 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
     check_key_collisions(settled, "tender_id", ["start_time", "name"])
     _log_pending(store, new_paths, "report")
     store.append("report_row", settled)
+    archive_files(new, store, "report")
     counts = settled.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = verdicts.where(F.col("reason").isNotNull()).unionByName(faults).select(
         "path", F.lit("rejected").alias("status"), "reason")
@@ -284,8 +302,12 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
 
 
 def load_reports(files: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame, store: Store) -> DataFrame:
-    """Load new report files into the store; returns every loaded report row of the store."""
+    """Load new report files into the store; returns every loaded report row of the store.
+
+    If none of the files can be read, they are logged and archived as rejected and the load fails.
+    """
     load_report_batch(files, rules, rates, holidays, store).unpersist()
+    require_readable(files, store, "report")
     return store.read("report_row")
 
 
@@ -350,6 +372,7 @@ def load_statement_batch(files: DataFrame, rules: DataFrame, store: Store,
     check_key_collisions(classified, "entry_id", ["date", "name", "value", "occurrence"])
     _log_pending(store, new_paths, "bank")
     store.append("bank_row", classified)
+    archive_files(new, store, "bank")
     counts = classified.groupBy("path").agg(F.count(F.lit(1)).alias("n_rows"))
     rejected = verdicts.where(F.col("reason").isNotNull()).select("path", F.lit("rejected").alias("status"), "reason")
     dup = clash.select("path", F.lit("duplicate").alias("status"), F.lit("holds a day already stored").alias("reason"))
@@ -365,6 +388,10 @@ def load_statement_batch(files: DataFrame, rules: DataFrame, store: Store,
 
 
 def load_statements(files: DataFrame, rules: DataFrame, store: Store, stored_days: DataFrame | None = None) -> DataFrame:
-    """Load new bank files into the store; returns every loaded bank row of the store."""
+    """Load new bank files into the store; returns every loaded bank row of the store.
+
+    If none of the files can be read, they are logged and archived as rejected and the load fails.
+    """
     load_statement_batch(files, rules, store, stored_days).unpersist()
+    require_readable(files, store, "bank")
     return store.read("bank_row")

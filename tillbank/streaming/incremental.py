@@ -4,8 +4,13 @@ Report and bank files are read with the ``binaryFile`` stream source, oldest
 modification time first. Each micro-batch runs the batch loader inside
 ``foreachBatch``; the stream checkpoint records which files were consumed,
 and the loaders skip files whose rows are already stored, so a replayed
-batch or a restart adds nothing twice. Consumed files can be archived by
-the source (``cleanSource='archive'``) once their batch has committed.
+batch or a restart adds nothing twice. The loaders keep a copy of each
+consumed file in the store; the source can also move the files out of the
+inbox (``cleanSource='archive'``) once the next batch has started.
+
+The stream's driver remembers the files of the last two months only and passes
+over older ones that arrive late. :func:`load_waiting` loads those: it lists
+the inbox and takes every file that the store's log does not have.
 
 Reconciliation state is the store itself: after each batch the cells of
 every day touched by new rows are recomputed from everything loaded so far
@@ -26,6 +31,7 @@ from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
 from tillbank.plans.store import Store
 from tillbank.session import ensure_checkpoint_dir
+from tillbank.sources.files import read_inbox
 
 
 # The fixed schema of Spark's binaryFile source.
@@ -37,8 +43,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
-#: A century: Spark skips files this much older than the newest one, and late files must be read whenever they arrive.
-MAX_FILE_AGE = "36500d"
+#: Files this much older than the newest one are left to :func:`load_waiting`, so that the stream can forget them.
+MAX_FILE_AGE = "60d"
 
 
 def file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None,
@@ -140,6 +146,15 @@ def start_ingest(spark: SparkSession, inbox: str, kind: str, store: Store, check
     return writer.start()
 
 
+def load_waiting(spark: SparkSession, inbox: str, kind: str, store: Store, tables: dict, root: str, reconcile: bool = False,
+                 verified_on=None) -> None:
+    """Load every file below ``inbox`` that the store has not consumed, whatever its age.
+
+    To be run now and then while no stream writes to the store, such as between two ``availableNow`` runs.
+    """
+    ingest_batch(kind, store, tables, root, reconcile, verified_on)(read_inbox(spark, inbox), -1)
+
+
 def loaded_rows(store: Store) -> DataFrame:
     """Every detail line of accepted report files and data line of accepted bank files, as one table."""
     rep = store.read("report_row").select(
