@@ -1,13 +1,15 @@
 import datetime as dt
 import os
+from decimal import Decimal, localcontext
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tillbank.operators.calendar import roll_business_day
 from tillbank.operators.reconcile import verification_grid
-from tillbank.operators.settlement import net_value, settle
+from tillbank.operators.settlement import Rate, latest_rate_column, net_value, settle
 from tillbank.sources.tables import Tables
 
 
@@ -46,8 +48,6 @@ def test_settle_matches_brute_force(spark, data_root, folder, mode, exact):
 
 def test_float_truncation_loses_a_cent(spark):
     df = spark.createDataFrame([(29, 0.0), (-29, 0.0), (0, 0.0128), (20000, 0.0065)], "v long, r double")
-    from pyspark.sql import functions as F
-
     got = df.select(net_value(F.col("v"), F.col("r")).alias("b")).collect()
     assert [r.b for r in got] == [28, -28, 0, brute.net(20000, 0.0065)]
 
@@ -80,3 +80,14 @@ def test_reconcile_takes_any_number_of_payment_types(spark, sf_small):
     more = spark.range(10_001).selectExpr("concat('extra.', id) as id")
     grid = verification_grid(t.payment_type.unionByName(more), "2024-01-30", "2024-02-02")
     assert grid.count() == 4 * (10_001 + t.payment_type.count()) == grid.distinct().count()
+
+
+def test_exact_net_values_lose_no_digit(spark):
+    rates = [0.012345678901234568, 0.00012345678901234567, 0.0139, 0.0, 1.0, 0.3333333333333333]
+    values = [10**18, -(10**18), 9223372036854775807, 123456789, -1, 0, 999999999, 10**9]
+    for rate in rates:
+        column = latest_rate_column(F.lit("x"), [Rate(1, "x", rate, dt.datetime(2025, 1, 1))], exact=True)
+        rows = spark.createDataFrame([(v,) for v in values], "v long").select("v", net_value(F.col("v"), column, exact=True).alias("n")).collect()
+        with localcontext() as context:
+            context.prec = 60
+            assert [r.n for r in rows] == [int(Decimal(r.v) * (1 - Decimal(repr(rate)))) for r in rows]

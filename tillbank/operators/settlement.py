@@ -23,8 +23,10 @@ from tillbank.operators.rules import classify_tenders, tender_rules
 from tillbank.session import collect_dimension
 
 
-#: Decimals of an exact rate: with 19 digits of cents they fill the 38 that a product can have.
-EXACT_RATE = "decimal(18,17)"
+#: An exact rate: room for all digits of a double from 0.0001 on.
+EXACT_RATE = "decimal(22,21)"
+#: Exact products take the upper and lower digits of an amount by themselves, since a decimal has 38 digits at most.
+LOWER_DIGITS = 10**9
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,11 @@ def net_value(value: Column, rate: Column, exact: bool = False) -> Column:
     Exact mode computes value * (1 - rate) in decimals.
     """
     if exact:
-        return (value.cast("decimal(19,0)") * (F.lit(1).cast("decimal(1,0)") - rate).cast(EXACT_RATE)).cast("long")
+        left = (F.lit(1).cast("decimal(1,0)") - rate).cast(EXACT_RATE)
+        upper = F.call_function("div", value.cast("long"), F.lit(LOWER_DIGITS)).cast("decimal(10,0)") * left
+        whole = upper.cast("long")
+        rest = (upper - whole.cast("decimal(10,0)")).cast(EXACT_RATE) * F.lit(LOWER_DIGITS).cast("decimal(10,0)")
+        return whole * LOWER_DIGITS + (rest + (value % LOWER_DIGITS).cast("decimal(9,0)") * left).cast("long")
     return (((value.cast("double") / F.lit(100.0)) * (F.lit(1.0) - rate)) * F.lit(100.0)).cast("long")
 
 
