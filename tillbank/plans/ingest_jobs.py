@@ -196,6 +196,24 @@ def scan_seed_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return SD.scan_seed_json(Tables(spark, data_dir).seed_file)
 
 
+def merge_statements(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """One statement per day from bank files that overlap; stores its days and entries.
+
+    Equal lines of one file are transactions of their own, and those of another file are the same ones again.
+    So a day has as many of them as the file that lists most.
+    """
+    store = store or Store.fresh(spark, "merged")
+    lines = ["date", "name", "value"]
+    by_file = type_statement_rows(spark, data_dir).groupBy("path", *lines).agg(F.count(F.lit(1)).alias("n"))
+    merged = by_file.groupBy(*lines).agg(F.max("n").alias("n_rows"), F.sum("n").alias("n_delivered"))
+    merged = store.overwrite("merged_line", merged)
+    store.overwrite("bank_day", merged.select(L.day_key(F.col("date")).alias("id"), "date").distinct())
+    entries = merged.select("*", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("occurrence"))
+    store.overwrite("bank_entry", entries.select(
+        L.entry_key(*map(F.col, lines), F.col("occurrence")).alias("id"), L.day_key(F.col("date")).alias("statement_id"), "name", "value"))
+    return merged
+
+
 # -- whole loads ---------------------------------------------------------------------------
 
 def load_reports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

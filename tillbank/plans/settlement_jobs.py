@@ -18,8 +18,10 @@ from tillbank.functions.timestamps import iso_date_text, iso_text, parse_iso
 from tillbank.operators import reconcile as R
 from tillbank.operators import settlement as S
 from tillbank.operators.calendar import BusinessCalendar, roll_business_day as roll_dates
+from tillbank.operators.explain import charged_fees as compare_fees, explain_differences as split_differences
 from tillbank.operators.matching import match_payouts as match_rows, receivables_by_month as monthly_receivables
 from tillbank.operators.rules import classify_entries, classify_finishers as classify_names, classify_tenders, rule_matches
+from tillbank.operators.similar import nearest_names
 from tillbank.plans.loading import rows_for_keys
 from tillbank.plans.store import CurrentTables, Store
 from tillbank.session import ensure_checkpoint_dir
@@ -287,6 +289,29 @@ def _matched(t: Tables, max_cents: int = 1, max_days: int = 5) -> DataFrame:
     return match_rows(_settled(t), R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule), max_cents, max_days)
 
 
+def explain_differences(spark: SparkSession, data_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Each day's and type's difference between tills and bank, split into its causes."""
+    t = Tables(spark, data_dir)
+    return split_differences(_reconciled(t, start_date, end_date), _matched(t))
+
+
+def charged_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and type, the share of sales that reaches the bank against the share that the agreed fee leaves."""
+    t = Tables(spark, data_dir)
+    return compare_fees(_settled(t), R.classify_bank_entries(t.bank_entry, t.bank_day, t.entry_rule), t.fee_rate)
+
+
+def suggest_types(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """For each tender name that no rule types, the type of the most similar name that has one."""
+    t = Tables(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    names = classify_names(t.tender_total, t.tender_rule).checkpoint()
+    typed = names.where("type_id is not null").select("name", "type_id")
+    near = nearest_names(names.where("type_id is null"), typed, max_distance)
+    types = typed.withColumnRenamed("name", "similar_name")
+    return near.join(types, "similar_name", "left").select("name", "similar_name", "type_id", "distance")
+
+
 def receivables_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month end and payment type: money sold but not yet due, money overdue and money collected."""
     ensure_checkpoint_dir(spark)
