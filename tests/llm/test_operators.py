@@ -354,3 +354,44 @@ def test_offending_sentences_stand_as_in_the_text():
     text = "İstanbul İzmir. You are a zorkhead. Other fine words."
     odds, starts = model.scores(text)
     assert [s["text"] for s in toxicity.locate(text, odds, starts, 0.5)] == ["You are a zorkhead."]
+
+
+def test_matches_do_not_depend_on_the_number_of_indexes(spark):
+    names = [f"w{n}" for n in range(200)]
+    items = [(n, words(n, 20, names) + ". " + words(n + 999, 6, names) + ".") for n in range(50)] + [(70, "Paris"), (71, "Who was it? Paris.")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [f"{words(n, 50, names)} Who was it? Paris. {items[n][1]} {words(-n, 30, names)}" for n in range(0, 50, 3)]
+
+    def found(per_index):
+        indexes = list(decontamination.item_indexes(benchmark, per_index=per_index))
+        return len(indexes), [sorted((m["item_id"], round(m["score"], 6)) for index in indexes for m in index.matches(text)) for text in texts]
+
+    (one, whole), (several, parts) = found(1_000), found(12)
+    assert one == 1 and several > 3 and whole == parts
+    assert [[item for item, _ in matches] for matches in whole] == [[n] for n in range(0, 50, 3)]
+    assert {r["item_id"] for r in decontamination.short_items(benchmark).collect()} == {70, 71}
+
+
+def test_retrieval_equals_scoring_every_item():
+    """Plain BM25 of every passage against every item, without an index."""
+    names = [f"w{n}" for n in range(60)]
+    items = [(n, words(n, 12 + n % 20, names)) for n in range(40)]
+    index, split = decontamination.ItemIndex(items), {n: decontamination.words_of(t) for n, t in items}
+    mean = sum(map(len, split.values())) / len(split)
+    held = {w: sum(w in t for t in split.values()) for w in names}
+
+    def worth(item, word):
+        count, length = split[item].count(word), len(split[item]) / mean
+        rarity = np.log1p((len(items) - held[word] + 0.5) / (held[word] + 0.5))
+        return rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length)) if count else 0.0
+
+    for seed in range(30):
+        text = decontamination.words_of(words(seed + 900, 90, names) + " " + items[seed][1])
+        passages = [set(text[start : start + 2 * index.half]) for start in range(0, len(text), index.half)]
+        want = {}
+        for item, own in split.items():
+            best = max(sum(worth(item, word) for word in passage) for passage in passages)
+            if best >= 0.7 * sum(worth(item, word) for word in set(own)):
+                want[item] = best
+        got = {index.items[n][0]: score for n, score in index.candidates(text).items()}
+        assert got.keys() == want.keys() and all(abs(got[n] - want[n]) < 1e-6 for n in got)

@@ -6,6 +6,7 @@ import difflib
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
@@ -20,6 +21,8 @@ LEAST_SHARE = 0.7
 #: Words that must match in a row, and the share of such runs that question and answer must each reach, or both as a whole.
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
+#: Shorter items say nothing by themselves: a text that names Paris does not hold the item "Paris".
+LEAST_WORDS = 8
 #: Items that share one upper bound per term.
 BLOCK = 8
 #: Items in one index. More items make further indexes, and the documents are read once for each.
@@ -46,30 +49,44 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return [w for s in sentences[:-1] for w in s] or sum(sentences[-1:], []), sentences[-1] if sentences[1:] else []
 
 
+@dataclass
+class ItemStatistics:
+    """Over all items: their number, mean length in words, and in how many of them words occur."""
+
+    items: int
+    mean: float
+    frequency: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[list[str]]) -> ItemStatistics:
+        return cls(len(texts), float(np.mean([len(t) for t in texts])) if texts else 1.0, Counter(word for t in texts for word in set(t)))
+
+
 class ItemIndex:
     """Inverted index of items in blocks, with the highest BM25 contribution of each term to each block.
 
-    Items are ordered by the score they must reach, so that those of a block need about the same.
+    Items are ordered by the score they must reach, so that those of a block need about the same. Items of
+    fewer than ``LEAST_WORDS`` words are left out. ``statistics`` are those of all items if this index has a part of them.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        texts = [t for t in ((item, words_of(text), *question_and_answer(text)) for item, text in items) if t[1]]
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics | None = None):
+        texts = [t for t in ((item, words_of(text), *question_and_answer(text)) for item, text in items) if len(t[1]) >= LEAST_WORDS]
         self.half = max((len(t[1]) for t in texts), default=1)
-        mean = np.mean([len(t[1]) for t in texts]) if texts else 1.0
-        frequency = Counter(word for t in texts for word in set(t[1]))
+        statistics = statistics or ItemStatistics.of([t[1] for t in texts])
+        mean, frequency = statistics.mean, statistics.frequency
         scored = []
         for text in texts:
             count = Counter(text[1])
             length = 1 - LENGTH_WEIGHT + LENGTH_WEIGHT * count.total() / mean
             worth = {}
             for word, times in count.items():
-                rarity = np.log1p((len(texts) - frequency[word] + 0.5) / (frequency[word] + 0.5))
+                rarity = np.log1p((statistics.items - frequency[word] + 0.5) / (frequency[word] + 0.5))
                 worth[word] = rarity * times * (SATURATION + 1) / (times + SATURATION * length)
             scored.append((LEAST_SHARE * sum(worth.values()), text, worth))
         scored.sort(key=lambda x: x[0])
         self.items = [text for _, text, _ in scored]
         self.thresholds = np.array([least for least, _, _ in scored])
-        self.terms = {word: n for n, word in enumerate(frequency)}
+        self.terms = {word: n for n, word in enumerate(dict.fromkeys(word for text in self.items for word in text[1]))}
         blocks = -(-len(scored) // BLOCK)
         self.least = self.thresholds[::BLOCK]
         self.highest = np.zeros((len(self.terms), blocks), np.float32)
@@ -173,14 +190,38 @@ def benchmark_matches(text: Column, index: ItemIndex) -> Column:
 def item_indexes(benchmark: DataFrame, *, per_index: int = ITEMS_PER_INDEX) -> Iterator[ItemIndex]:
     """Indexes over all items (item_id, text) with about ``per_index`` items each, so that any number fits.
 
-    Items with a null id or text are left out; repeated items are found once each.
+    All have the same word rarities, so a match scores the same in any of them. Items with a null id or
+    text are left out, as are short ones (see :func:`short_items`); repeated items are found once each.
     """
     known = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    parts = max(1, -(-known.count() // per_index))
+    parts, part_of, statistics = max(1, -(-known.count() // per_index)), F.xxhash64("item_id", "text"), None
+    if parts > 1:
+        items = known.select(F.pmod(part_of, F.lit(parts)).alias("part"), item_words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+        total = items.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+        held = items.select("part", F.explode(F.array_distinct("words")).alias("word"))
+        frequency = held.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     for part in range(parts):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        rows = known.where(F.pmod(part_of, F.lit(parts)) == part).collect()
+        if rows and parts > 1:
+            own = frequency.join(held.where(F.col("part") == part).select("word").distinct(), "word")
+            statistics = ItemStatistics(total[0], total[1] or 1.0, {r["word"]: r["n"] for r in own.collect()})
         if rows:
-            yield ItemIndex(sorted((r["item_id"], r["text"]) for r in rows))
+            yield ItemIndex(sorted((r["item_id"], r["text"]) for r in rows), statistics)
+
+
+def item_words(text: Column) -> Column:
+    """The words of a text column, as the index has them."""
+
+    @F.pandas_udf("array<string>")
+    def split(texts: pd.Series) -> pd.Series:
+        return texts.map(words_of)
+
+    return split(text)
+
+
+def short_items(benchmark: DataFrame) -> DataFrame:
+    """The items that are too short to be looked for, with all their columns."""
+    return benchmark.where(F.col("text").isNotNull()).where(F.size(item_words(F.col("text"))) < LEAST_WORDS)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
