@@ -43,7 +43,7 @@ def decode_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.decode_files(_all_files(Tables(spark, data_dir))).select("path", "encoding", "text")
 
 
-def quarantine_files(spark: SparkSession, data_dir: str, store=None) -> DataFrame:
+def quarantine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed report and bank files, each with the first problem found."""
     t = Tables(spark, data_dir)
     rep = RP.file_verdicts(RP.report_lines(t.report_file)).select("path", F.lit("report").alias("kind"), "reason")
