@@ -1,5 +1,6 @@
 """Every text operator on invented odd rows: nulls, empty, long and repeated texts, clashing columns, no rows."""
 
+import hashlib
 import itertools
 import random
 import zlib
@@ -61,9 +62,10 @@ def test_quality_counts_equal_a_plain_count(odd, none):
 def test_distance_rejects_text_unlike_its_language(spark):
     usual = "the cat and the dog of the house is in a garden that was for us "
     rows = [(n, (usual * 2 + words(n, 90)) + ".", "en") for n in range(30)]
-    rows.append((99, " ".join(w.upper() + "!!" for w in words(7, 130).split()), "en"))
+    shouted = " ".join(w.upper() + "!!" for w in words(7, 130).split())
+    rows += [(99, shouted, "en"), (100, shouted, None), (101, usual * 2 + words(5, 90) + ".", None)]
     kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
-    assert not kept[99]
+    assert not kept[99] and not kept[100] and kept[101]
 
 
 def test_languages_without_listed_words_are_not_rejected(spark):
@@ -206,6 +208,33 @@ def test_damage_costs_only_the_records_it_hits(plain):
         assert sum(f["length"] for f in found) == len(data)
 
 
+def salvaged(data):
+    return list(warc.salvage(warc.Window(Memory(data), len(data))))
+
+
+@pytest.mark.parametrize("held", [0, 1 << 23])
+def test_every_record_of_one_member_is_read(held, monkeypatch):
+    """A whole archive as one gzip member, also when it is too large to hold; then deliberately cut short."""
+    monkeypatch.setattr(warc, "HELD_BYTES", held)
+    payloads = [random.Random(n).randbytes(3_000 * n) for n in range(9)]
+    plain = [zlib.decompress(warc.record_bytes(n, "u", p, hashlib.sha256(p).hexdigest(), len(p), None), 31) for n, p in enumerate(payloads)]
+    packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+    member = packer.compress(b"".join(plain)) + packer.flush()
+    other = warc.record_bytes(50, "u", b"after", "", 5, None)
+    found = salvaged(member + other)
+    assert [f["payload"] for f in found] == [*payloads, b"after"]
+    assert {f["start"] for f in found[:-1]} == {0} and found[-1]["start"] == len(member)
+    found = salvaged(member[: len(member) // 2] + other)
+    recovered = [f for f in found if f["record_type"] == "response"]
+    assert [f["payload"] for f in recovered[:-1]] == payloads[: len(recovered) - 1] and len(recovered) > 4
+    assert recovered[-1]["payload"] == b"after" and sum(f["length"] for f in found) == len(member) // 2 + len(other)
+
+
+def test_older_versions_are_read():
+    record = zlib.decompress(warc.record_bytes(1, "u", b"old", "", 3, None), 31).replace(b"WARC/1.1", b"WARC/0.18", 1)
+    assert [f["record_type"] for f in salvaged(b"junk" + record + record)] == ["gap", "response", "response"]
+
+
 def test_main_text_is_the_article():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies.</div>
     <header>Site, name.</header><ul class="menu"><li><a href="/">Home</a></li></ul>

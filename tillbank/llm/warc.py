@@ -6,7 +6,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyarrow import fs
@@ -22,9 +22,12 @@ from tillbank.session import scratch_path
 LEAST_SHARED_BYTES = 100
 RECORD_DATE = "2000-01-01T00:00:00Z"
 #: Where a record can start: a gzip member or a version line.
-STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+STARTS = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d{1,2}\r\n")
+START_BYTES = 11
 READ_BYTES = 1 << 20
 FEED_BYTES = 1 << 14
+#: A gzip member that unpacks to more is read twice instead of held: for its checksum, then for its records.
+HELD_BYTES = 1 << 23
 
 
 class Damaged(Exception):
@@ -103,36 +106,90 @@ class Window:
         return self.data[offset : offset + count]
 
 
-def read_member(window: Window, place: int) -> tuple[bytes, int]:
-    """The whole gzip member at ``place``, its checksum verified, and where it ends."""
-    unpacker, parts = zlib.decompressobj(31), []
+def unpack(window: Window, place: int) -> Iterator[tuple[bytes, int]]:
+    """The gzip member at ``place`` in pieces, each with the place up to which the file was read."""
+    unpacker = zlib.decompressobj(31)
+    while not unpacker.eof:
+        data = window.at(place, FEED_BYTES)
+        if not data:
+            raise Damaged("the file ends within a member")
+        try:
+            piece = unpacker.decompress(data)
+        except zlib.error as error:
+            raise Damaged(str(error)) from error
+        place += len(data) - len(unpacker.unused_data)
+        yield piece, place
+
+
+def cut_records(pieces: Iterable[bytes]) -> Iterator[dict]:
+    """The records that stand one after the other in the pieces, at least one; one is held at a time."""
+    data, needed, count = bytearray(), 1, 0
+    for piece in pieces:
+        data += piece
+        while len(data) >= needed:
+            total = record_size(data)
+            if total is None or total > len(data):
+                needed = total or len(data) + 1
+                break
+            yield parse_record(bytes(data[:total]))
+            del data[:total]
+            needed, count = 1, count + 1
+    if data or not count:
+        raise Damaged("the length is wrong")
+
+
+def read_member(window: Window, place: int) -> Iterator[dict]:
+    """The records of the gzip member at ``place``, most often one, each with the member's start and length.
+
+    Of a member that fails its checksum, only the records before the failure whose own digest is right are given,
+    with length 0 and the failure as reason; then the failure is raised.
+    """
+    held, size, end, failure = [], 0, place, None
     try:
-        while not unpacker.eof:
-            data = window.at(place, FEED_BYTES)
-            if not data:
-                raise Damaged("the file ends within a member")
-            parts.append(unpacker.decompress(data))
-            place += len(data) - len(unpacker.unused_data)
-    except zlib.error as error:
-        raise Damaged(str(error)) from error
-    return b"".join(parts), place
-
-
-def read_plain(window: Window, place: int) -> tuple[bytes, int]:
-    """The uncompressed record at ``place``, as long as its header says, and where it ends."""
-    head, size = b"", 4096
-    while b"\r\n\r\n" not in head:
-        head, before = window.at(place, size), len(head)
-        if len(head) == before or size > READ_BYTES:
+        for piece, end in unpack(window, place):
+            size += len(piece)
+            held.append(piece)
+            if size > HELD_BYTES:
+                held.clear()
+    except Damaged as error:
+        failure = error
+    try:
+        for record in cut_records(held if size <= HELD_BYTES else (piece for piece, _ in unpack(window, place))):
+            if failure is None:
+                yield record | {"start": place, "length": end - place}
+            elif record["verified"]:
+                yield record | {"start": place, "length": 0, "reason": str(failure)}
+    except Damaged as error:
+        failure = failure or error
+    if failure:
+        raise failure
+
+
+def record_size(data: bytes | bytearray) -> int | None:
+    """How long the record at the start of ``data`` is by its header, or None if the header goes on."""
+    end = data.find(b"\r\n\r\n")
+    if end < 0:
+        if len(data) > READ_BYTES:
             raise Damaged("the header does not end")
-        size *= 2
-    length = re.search(rb"\r\nContent-Length: *(\d{1,18})\r\n", head, re.IGNORECASE)
+        return None
+    length = re.search(rb"\r\nContent-Length: *(\d{1,18})\r\n", data[: end + 2], re.IGNORECASE)
     if not length:
         raise Damaged("the header has no length")
-    total = head.index(b"\r\n\r\n") + 8 + int(length[1])
+    return end + 8 + int(length[1])
+
+
+def read_plain(window: Window, place: int) -> Iterator[dict]:
+    """The uncompressed record at ``place``, as long as its header says."""
+    size, total = 4096, None
+    while total is None:
+        head = window.at(place, size)
+        total = record_size(head)
+        if total is None and len(head) < size:
+            raise Damaged("the header does not end")
+        size *= 2
     if place + total > window.size:
         raise Damaged("the file ends within a record")
-    return window.at(place, total), place + total
+    yield parse_record(window.at(place, total)) | {"start": place, "length": total}
 
 
 def parse_record(data: bytes) -> dict:
@@ -140,14 +197,15 @@ def parse_record(data: bytes) -> dict:
     head, _, rest = data.partition(b"\r\n\r\n")
     lines = head.decode("utf-8", "replace").split("\r\n")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-    if not lines[0].startswith("WARC/1.") or not fields.get("content-length", "").isdigit():
+    if not lines[0].startswith("WARC/") or not fields.get("content-length", "").isdigit():
         raise Damaged("it is not a record")
     body = rest[: int(fields["content-length"])]
     if rest[len(body) :] != b"\r\n\r\n" or len(body) != int(fields["content-length"]):
         raise Damaged("the length is wrong")
     http, _, payload = body.partition(b"\r\n\r\n") if "application/http" in fields.get("content-type", "") else (b"", b"", body)
     digest, kind = fields.get("warc-payload-digest", "").removeprefix("sha256:"), fields.get("warc-type")
-    if kind == "response" and len(digest) == 64 and hashlib.sha256(payload).hexdigest() != digest.lower():
+    verified = kind == "response" and len(digest) == 64
+    if verified and hashlib.sha256(payload).hexdigest() != digest.lower():
         raise Damaged("the payload's digest is wrong")
     size = re.search(rb"\r\nContent-Length: *(\d{1,18})", http, re.IGNORECASE)
     return {
@@ -158,6 +216,7 @@ def parse_record(data: bytes) -> dict:
         "payload_digest": digest or None,
         "payload_bytes": int(size[1]) if kind == "revisit" and size else len(payload),
         "payload": payload,
+        "verified": verified,
     }
 
 
@@ -170,20 +229,19 @@ def salvage(window: Window) -> Iterator[dict]:
     place, gap, reason = 0, None, None
     while place < window.size:
         try:
-            read = read_member if window.at(place, 2) == b"\x1f\x8b" else read_plain
-            if not STARTS.match(window.at(place, 10)):
+            if not STARTS.match(window.at(place, START_BYTES)):
                 raise Damaged("no record starts here")
-            data, end = read(window, place)
-            record = parse_record(data)
+            for record in (read_member if window.at(place, 2) == b"\x1f\x8b" else read_plain)(window, place):
+                if gap is not None:
+                    yield {"record_type": "gap", "start": gap, "length": place - gap, "reason": reason}
+                    gap = None
+                yield record
+                end = place + record["length"]
         except Damaged as failure:
             if gap is None:
                 gap, reason = place, str(failure)
             place = next_start(window, place + 1)
             continue
-        if gap is not None:
-            yield {"record_type": "gap", "start": gap, "length": place - gap, "reason": reason}
-            gap = None
-        yield record | {"start": place, "length": end - place}
         place = end
     if gap is not None:
         yield {"record_type": "gap", "start": gap, "length": window.size - gap, "reason": reason}
@@ -195,7 +253,7 @@ def next_start(window: Window, place: int) -> int:
         data = window.at(place, FEED_BYTES)
         if found := STARTS.search(data):
             return place + found.start()
-        place += max(1, len(data) - 9) if place + len(data) < window.size else len(data)
+        place += max(1, len(data) - START_BYTES + 1) if place + len(data) < window.size else len(data)
     return window.size
 
 
@@ -208,7 +266,8 @@ RECORD_COLUMNS = (
 def read_archives(files: DataFrame, *, payloads: bool = False) -> DataFrame:
     """The records and gaps of the archives named in column ``file``, compressed or not; one file per task.
 
-    Each file is read forwards in small pieces, and no more than one record is held at a time. ``payloads``
+    Each file is read forwards in small pieces, and one record or a small member is held at a time. Records of one
+    gzip member share its start and length. ``payloads``
     adds the column ``payload``. An empty file gives no row; a null name is left out.
     """
     names = [column.split()[0] for column in RECORD_COLUMNS.split(", ")] + ["payload"] * payloads
