@@ -149,8 +149,9 @@ def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = CO
 
     One row per row of ``docs`` (doc_id, text, lang): the counts, ``base_failed``, ``class_distance``,
     ``word_distance`` and ``kept``. A document is kept if it passes the base rules and neither distance
-    counts against it; a distance does not count below its least length, nor for a document whose language is
-    null or has no reference. A null text has no words and fails. Every language with enough text has a reference.
+    counts against it; a distance does not count below its least length, nor for a document whose language has no
+    reference. One without a language may be in any of them, so its distances count. A null text has no words and
+    fails. Every language with enough text has a reference.
     """
     common_words = common_words | count_common_words(docs, sorted(common_words))
     common = sorted({word for words in common_words.values() for word in words})
@@ -166,9 +167,10 @@ def judge_quality(docs: DataFrame, common_words: dict[str, tuple[str, ...]] = CO
     far = ((F.col("class_distance") > MOST_CLASS_DISTANCE) & (F.col("n_chars") >= LEAST_CLASS_CHARS)) | (
         (F.col("word_distance") > MOST_WORD_DISTANCE) & (F.col("n_words") >= LEAST_WORD_WORDS)
     )
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(references))
     return (
         measured.withColumn("class_distance", nearest("classes", "n_chars", 0))
         .withColumn("word_distance", nearest("common", "n_words", 1))
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far & F.col("lang").isin(list(references)), F.lit(False)))
+        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far & comparable, F.lit(False)))
         .drop("classes", "common", "lang", "n_chars")
     )
