@@ -276,16 +276,32 @@ def test_repeated_start_files_matches_sequential_acceptance(spark):
     assert {f"c{i:02d}" for i in range(1, 70, 2)} <= got
 
 
-def test_key_collision_fails_before_writing(spark):
-    t1, t2 = dt.datetime(2024, 3, 1, 8), dt.datetime(2024, 3, 1, 14)
-    # Two different start times given one key by hand, standing in for a hash collision.
-    clash = spark.createDataFrame([(7, t1, "PIX"), (7, t2, "PIX"), (8, t2, None)], "shift_id long, start_time timestamp_ntz, name string")
-    with pytest.raises(ValueError, match="shift_id"):
-        L.check_key_collisions(clash, "shift_id", ["start_time"])
-    # The same natural key repeated under one key, and a null name, are not collisions.
-    fine = spark.createDataFrame([(7, t1, "PIX"), (7, t1, "PIX"), (8, t2, None), (9, None, None)],
-                                 "shift_id long, start_time timestamp_ntz, name string")
-    L.check_key_collisions(fine, "shift_id", ["start_time"])
-    L.check_key_collisions(fine, "shift_id", ["start_time", "name"])
-    with pytest.raises(ValueError, match="tender_id"):
-        L.check_key_collisions(clash.withColumnRenamed("shift_id", "tender_id"), "tender_id", ["start_time", "name"])
+def test_rows_that_share_a_hash_get_keys_of_their_own(spark, monkeypatch):
+    """With 6 bits a day almost every row's hash meets another's, within a batch and with stored rows."""
+    monkeypatch.setattr(L, "HASH_BITS", 6)
+    start = dt.datetime(2024, 3, 1, 8)
+    rows = [(start + dt.timedelta(hours=n // 10), None if n % 10 == 9 else f"T{n % 10}") for n in range(30)]
+
+    def keyed(some, stored=None):
+        df = spark.createDataFrame(some, "start_time timestamp_ntz, name string")
+        df = df.withColumn("id", L.tender_key(F.col("start_time"), F.col("name")))
+        return L.tell_keys_apart(df, "id", L.TENDER_NATURAL, stored)
+
+    first = keyed(rows[:15]).checkpoint()
+    second = keyed(rows[15:] + rows[15:17], first)
+    found = {(r.start_time, r.name): r.id for r in first.union(second).collect()}
+    assert set(found) == set(rows) and len(set(found.values())) == len(rows)
+    assert found == {(r.start_time, r.name): r.id for r in keyed(rows[:15]).union(keyed(rows[15:], first)).collect()}
+
+
+def test_keys_of_shifts_and_days_are_never_shared(spark):
+    """Clocks around a change to daylight saving, where two wall-clock times can be one instant."""
+    spark_zone = spark.conf.get("spark.sql.session.timeZone")
+    starts = [dt.datetime(2025, 3, 30, 1, 30) + dt.timedelta(minutes=30 * n, microseconds=n % 2) for n in range(6)]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        df = spark.createDataFrame([(s,) for s in starts], "start_time timestamp_ntz")
+        got = [r[0] for r in df.select(L.shift_key(F.col("start_time"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", spark_zone)
+    assert got == [(s - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for s in starts]

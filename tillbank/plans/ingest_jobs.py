@@ -13,6 +13,7 @@ from tillbank.operators import reconcile as R
 from tillbank.plans import loading as L
 from tillbank.plans.settlement_jobs import store_cells
 from tillbank.plans.store import Store
+from tillbank.session import ensure_checkpoint_dir
 from tillbank.sources import files as FS
 from tillbank.sources import reports as RP
 from tillbank.sources import seeds as SD
@@ -143,21 +144,22 @@ def extract_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stable surrogate keys of shifts, bank days, tenders and entries from their natural keys."""
+    ensure_checkpoint_dir(spark)
     rows = _union(Tables(spark, data_dir))
     heads = _headers(rows)
     shifts = heads.where(F.col("kind") == "shift").select(
         "kind", L.natural_key(F.col("start_time")).alias("natural_key"), L.shift_key(F.col("start_time")).alias("id"))
     days = heads.where(F.col("kind") == "day").select(
         "kind", L.natural_key(F.col("date")).alias("natural_key"), L.day_key(F.col("date")).alias("id"))
-    tenders = rows.where(F.col("kind") == "report").select(
-        F.lit("tender").alias("kind"), L.natural_key(F.col("start_time"), F.col("name")).alias("natural_key"),
-        L.tender_key(F.col("start_time"), F.col("name")).alias("id"))
-    bank = L.number_identical(rows.where(F.col("kind") == "bank"), ["date", "name", "value"])
-    entries = bank.select(
-        F.lit("entry").alias("kind"),
-        L.natural_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")).alias("natural_key"),
-        L.entry_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")).alias("id"))
-    return shifts.unionByName(days).unionByName(tenders.distinct()).unionByName(entries)
+    tenders = rows.where(F.col("kind") == "report").select(*L.TENDER_NATURAL).distinct()
+    tenders = tenders.withColumn("id", L.tender_key(*map(F.col, L.TENDER_NATURAL))).checkpoint()
+    entries = L.number_identical(rows.where(F.col("kind") == "bank"), ["date", "name", "value"]).select(*L.ENTRY_NATURAL)
+    entries = entries.withColumn("id", L.entry_key(*map(F.col, L.ENTRY_NATURAL))).checkpoint()
+    keyed = shifts.unionByName(days)
+    for kind, found, natural in (("tender", tenders, L.TENDER_NATURAL), ("entry", entries, L.ENTRY_NATURAL)):
+        keyed = keyed.unionByName(L.tell_keys_apart(found, "id", natural).select(
+            F.lit(kind).alias("kind"), L.natural_key(*map(F.col, natural)).alias("natural_key"), "id"))
+    return keyed
 
 
 def attach_header_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,8 +211,10 @@ def merge_statements(spark: SparkSession, data_dir: str, store: Store | None = N
     merged = store.overwrite("merged_line", merged)
     store.overwrite("bank_day", merged.select(L.day_key(F.col("date")).alias("id"), "date").distinct())
     entries = merged.select("*", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("occurrence"))
-    store.overwrite("bank_entry", entries.select(
-        L.entry_key(*map(F.col, lines), F.col("occurrence")).alias("id"), L.day_key(F.col("date")).alias("statement_id"), "name", "value"))
+    ensure_checkpoint_dir(spark)
+    entries = entries.withColumn("id", L.entry_key(*map(F.col, L.ENTRY_NATURAL)))
+    store.overwrite("bank_entry", L.tell_keys_apart(entries, "id", L.ENTRY_NATURAL).select(
+        "id", L.day_key(F.col("date")).alias("statement_id"), "name", "value"))
     return merged
 
 

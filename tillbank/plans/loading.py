@@ -10,6 +10,8 @@ with identical lines numbered so that their keys stay distinct.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,20 +33,62 @@ PENDING = "pending"
 
 # -- keys ---------------------------------------------------------------------------
 
-def shift_key(start_time: Column) -> Column:
-    return F.xxhash64(F.lit("shift"), start_time.cast("string"))
+#: Low bits of a tender's or entry's key, a hash; the day stands above them, so a batch's keys lie close together.
+HASH_BITS = 47
 
 
-def tender_key(start_time: Column, name: Column) -> Column:
-    return F.xxhash64(F.lit("tender"), start_time.cast("string"), name)
+def shift_key(start_time: Column) -> Column:
+    """The start in microseconds since 1970, by the clock on the wall: no two starts share a key."""
+    minutes = F.hour(start_time) * 60 + F.minute(start_time)
+    seconds = minutes * 60 + F.date_part(F.lit("SECOND"), start_time)
+    return F.unix_date(F.to_date(start_time)) * F.lit(86_400_000_000) + (seconds * 1_000_000).cast("long")
 
 
 def day_key(date: Column) -> Column:
-    return F.xxhash64(F.lit("day"), date.cast("string"))
+    """The days since 1970."""
+    return F.unix_date(date).cast("long")
+
+
+def _hashed_key(day: Column, natural: list[Column], attempt: int = 0) -> Column:
+    hashed = F.xxhash64(F.lit(attempt), *natural, *[value.isNull() for value in natural])  # a null alone leaves a hash as it is
+    return F.shiftleft(F.unix_date(day).cast("long"), HASH_BITS).bitwiseOR(hashed.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
+
+
+def tender_key(start_time: Column, name: Column) -> Column:
+    return _hashed_key(F.to_date(start_time), [start_time.cast("string"), name])
 
 
 def entry_key(date: Column, name: Column, value: Column, occurrence: Column) -> Column:
-    return F.xxhash64(F.lit("entry"), date.cast("string"), name, value.cast("string"), occurrence.cast("string"))
+    return _hashed_key(date, [date.cast("string"), name, value.cast("string"), occurrence.cast("string")])
+
+
+TENDER_NATURAL, ENTRY_NATURAL = ["start_time", "name"], ["date", "name", "value", "occurrence"]
+
+
+def tell_keys_apart(rows: DataFrame, key: str, natural: list[str], stored: DataFrame | None = None) -> DataFrame:
+    """Hash a row anew if another row, here or in ``stored``, has its ``key`` but other ``natural`` values.
+
+    The first of ``natural`` is the row's date or start. A stored row keeps its key, else the row with the smallest
+    values does, so loading the same rows in the same order gives the same keys. A key holds its day, so only
+    stored rows of the batch's days are read. Without a collision, and they are rare, ``rows`` come back as they are.
+    """
+    values = F.struct(*natural)
+    for attempt in itertools.count(1):
+        shared = rows.groupBy(key).agg(F.min(values).alias("_keeper"), F.max(values).alias("_other"))
+        if stored is not None:
+            held = rows_for_keys(stored.select(key, *natural), rows, key).groupBy(key).agg(F.min(values).alias("_held"))
+            shared = shared.join(held, key, "left").select(
+                key, F.coalesce("_held", "_keeper").alias("_keeper"),
+                F.when(F.col("_held").eqNullSafe(F.col("_other")), F.col("_keeper")).otherwise(F.col("_other")).alias("_other"))
+        shared = shared.where(~F.col("_keeper").eqNullSafe(F.col("_other"))).select(key, "_keeper")
+        if shared.isEmpty():
+            return rows
+        moves = F.col("_keeper").isNotNull() & ~values.eqNullSafe(F.col("_keeper"))
+        again = _hashed_key(F.to_date(natural[0]), [F.col(c).cast("string") for c in natural], attempt)
+        found = rows.join(shared, key, "left").withColumn(key, F.when(moves, again).otherwise(F.col(key)))
+        found = found.select(*rows.columns).checkpoint()
+        rows.unpersist()
+        rows = found
 
 
 def natural_key(*cols: Column) -> Column:
@@ -139,22 +183,6 @@ def inconsistent_files(rows: DataFrame) -> DataFrame:
         F.when(F.max("shared"), "two shifts share a start time").otherwise("a shift has the same tender twice").alias("reason"))
 
 
-def check_key_collisions(rows: DataFrame, key: str, natural: list[str]) -> None:
-    """Fail before writing when two different natural keys of a batch hash to the same stable key.
-
-    One aggregation with map-side combining: the smallest and largest natural
-    key per stable key differ only on a collision, and only a count reaches
-    the driver. Keys already stored are audited by ``check_constraints``.
-    """
-    nat = F.struct(*natural)
-    clash = (
-        rows.groupBy(key).agg(F.min(nat).alias("_lo"), F.max(nat).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi")).limit(1).count()
-    )
-    if clash:
-        raise ValueError(f"batch rejected before writing: two different rows share the stable key {key}")
-
-
 # -- settling parsed tender lines -----------------------------------------------------------
 
 def settle_report_rows(rows: DataFrame, rules: DataFrame, rates: DataFrame, holidays: DataFrame,
@@ -281,8 +309,8 @@ def load_report_batch(files: DataFrame, rules: DataFrame, rates: DataFrame, holi
         "shift_id": shift_key(F.col("start_time")),
         "tender_id": tender_key(F.col("start_time"), F.col("name")),
     }).select(*REPORT_ROW_COLUMNS, "shift_id", "tender_id").persist(StorageLevel.MEMORY_AND_DISK)
-    check_key_collisions(settled, "shift_id", ["start_time"])
-    check_key_collisions(settled, "tender_id", ["start_time", "name"])
+    stored = store.read("report_row") if store.exists("report_row") else None
+    settled = tell_keys_apart(settled, "tender_id", TENDER_NATURAL, stored)
     _log_pending(store, new_paths, "report")
     store.append("report_row", settled)
     archive_files(new, store, "report")
@@ -368,8 +396,8 @@ def load_statement_batch(files: DataFrame, rules: DataFrame, store: Store,
         "statement_id": day_key(F.col("date")),
         "entry_id": entry_key(F.col("date"), F.col("name"), F.col("value"), F.col("occurrence")),
     }).select(*BANK_ROW_COLUMNS, "occurrence", "statement_id", "entry_id").persist(StorageLevel.MEMORY_AND_DISK)
-    check_key_collisions(classified, "statement_id", ["date"])
-    check_key_collisions(classified, "entry_id", ["date", "name", "value", "occurrence"])
+    stored = store.read("bank_row") if store.exists("bank_row") else None
+    classified = tell_keys_apart(classified, "entry_id", ENTRY_NATURAL, stored)
     _log_pending(store, new_paths, "bank")
     store.append("bank_row", classified)
     archive_files(new, store, "bank")
