@@ -80,6 +80,20 @@ def test_a_stopped_correction_is_finished_by_the_next_run(spark, sf_small, monke
         assert sorted(rows) == clean
 
 
+def test_a_changed_fee_is_logged_by_type_not_by_tender(spark, sf_small):
+    store = Store.fresh(spark, "fee-test")
+    t = CurrentTables(store, sf_small)
+    books.open_books(t)
+    books.correct(t, books.USUAL_CORRECTIONS[-1])
+    assert [r.type_id for r in store.read(books.CHANGE_LOG).collect()] == ["card.debit.nova"]
+
+
+def test_corrections_of_many_rows_equal_those_of_few(spark, sf_small, monkeypatch):
+    few = sorted(map(tuple, books.correct_books(spark, sf_small).collect()))
+    monkeypatch.setattr("tillbank.session.MAX_BROADCAST_KEYS", 0)
+    assert sorted(map(tuple, books.correct_books(spark, sf_small).collect())) == few
+
+
 def test_edits_hold_and_leave_other_files_alone(spark):
     store = Store.fresh(spark, "edit-test")
     for start in range(0, 40, 10):

@@ -1,9 +1,9 @@
 """Corrections of stored shifts, tenders, entries and rates, with everything that follows from them.
 
 Each correction works on the rows as the earlier ones left them and rewrites only the files that it changes.
-The tenders and entries concerned are logged with their old amounts before their rows change; settling,
-classifying and the day totals are brought up to date from that log. A run that stops anywhere leaves the log,
-and the next one finishes its work first.
+What a correction concerns is logged before any row changes: shifts, tenders and entries by id, fees by payment
+type. Settling, classifying and the day totals are brought up to date from that log. A run that stops anywhere
+leaves the log, and the next one finishes its work first.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import types as T
 
 from tillbank.functions.timestamps import wall_clock
 from tillbank.operators import reconcile as R
-from tillbank.operators.settlement import settle_tenders
+from tillbank.operators.settlement import latest_rate_column, net_value, rate_rows, settle_tenders
 from tillbank.plans.store import CurrentTables, Store
-from tillbank.session import ensure_checkpoint_dir
+from tillbank.session import broadcast_if_small, collect_dimension, ensure_checkpoint_dir
 
-#: Tenders and entries whose derived rows are out of date, with what the day totals hold for them.
-CHANGE_LOG, CHANGE_SCHEMA = "change_log", "side string, id long, date date, type_id string, amount long"
-#: Money due and received per day and payment type, for every day that has any, and the version of the change log that went in last.
+#: What has derived rows that are out of date: shifts, tenders and entries by id, fees by payment type.
+CHANGE_LOG, CHANGE_SCHEMA = "correction_log", "table string, id long, type_id string"
+#: Money due and received per day and payment type, for every day that has any.
 DAY_TOTALS = "day_total"
 SETTLED = ["id", "report_id", "name", "value", "type_id", "payment_date", "payment_value"]
 CORRECTED_TABLES = ("shift_report", "tender_total", "bank_entry", "fee_rate")
@@ -80,23 +80,17 @@ def _assign(rows: DataFrame, condition: str, assignments: dict[str, str]) -> Dat
     return rows.withColumns({name: F.when(hit, F.expr(value).cast(rows.schema[name].dataType)).otherwise(F.col(name)) for name, value in assignments.items()})
 
 
-def _concerned(t: CurrentTables, correction: Correction, hit: DataFrame) -> DataFrame:
-    """The tenders or entries whose derived rows depend on the rows ``hit``, as the change log has them."""
-    settled = t.store.read("settled_tender").select("id", F.col("payment_date").alias("date"), "type_id", F.col("payment_value").alias("amount"))
-    if correction.table == "bank_entry":
-        classified = t.store.read("classified_entry").select("id", "date", "type_id", F.col("value").alias("amount"))
-        return hit.select(F.lit("entry").alias("side"), "id").join(classified, "id", "left").select("side", "id", "date", "type_id", "amount")
-    if correction.table == "fee_rate":
-        types = hit.select("type_id").unionByName(_assign(hit, "true", correction.assignments).select("type_id")).distinct()
-        found = settled.join(types, "type_id", "left_semi")
-    else:
-        tenders = _with(hit, "report_id")(t.tender_total) if correction.table == "shift_report" else hit
-        found = tenders.select("id").join(settled, "id", "left")
-    return found.select(F.lit("tender").alias("side"), "id", "date", "type_id", "amount")
+def _concerned(correction: Correction, hit: DataFrame) -> DataFrame:
+    """What the change log notes of the rows ``hit`` before they are corrected."""
+    table = F.lit(correction.table).alias("table")
+    if correction.table != "fee_rate":
+        return hit.select(table, "id", F.lit(None).cast("string").alias("type_id"))
+    types = hit.select("type_id").unionByName(_assign(hit, "true", correction.assignments).select("type_id")).distinct()
+    return types.select(table, F.lit(None).cast("long").alias("id"), "type_id")
 
 
 def correct(t: CurrentTables, correction: Correction) -> None:
-    """Make one correction of the stored rows and log the tenders and entries that it concerns.
+    """Make one correction of the stored rows and log what it concerns.
 
     :func:`refresh` then brings the derived rows up to date. A store without any needs no log.
     """
@@ -110,26 +104,24 @@ def correct(t: CurrentTables, correction: Correction) -> None:
     condition = correction.condition if isinstance(correction.condition, str) else correction.condition(t)
     hit = getattr(t, table).where(condition)
     if derived:
-        store.append(CHANGE_LOG, _concerned(t, correction, hit))
+        store.append(CHANGE_LOG, _concerned(correction, hit))
     if correction.assignments:
         store.edit(table, lambda rows: rows.where(condition), lambda rows: _assign(rows, condition, correction.assignments))
         return
     if table == "shift_report":  # tenders go first, so that a run that stops here finds the shifts again
+        ensure_checkpoint_dir(t.spark)
         t.adopt("tender_total")
-        store.edit("tender_total", _with(hit, "report_id"), _without(hit, "report_id"))
+        gone = broadcast_if_small(hit.select("id").checkpoint())
+        store.edit("tender_total", _with(gone, "report_id"), _without(gone, "report_id"))
     store.delete(table, condition)
 
 
-def _amounts(settled: DataFrame, classified: DataFrame) -> DataFrame:
-    """What settled tenders and classified entries add to the day totals, in the layout of the change log."""
-    due = settled.select(F.lit("tender").alias("side"), "id", F.col("payment_date").alias("date"), "type_id", F.col("payment_value").alias("amount"))
-    return due.unionByName(classified.select(F.lit("entry").alias("side"), "id", "date", "type_id", F.col("value").alias("amount")))
-
-
-def _by_day(amounts: DataFrame) -> DataFrame:
-    """Money due and received per day and payment type."""
-    sides = [F.sum(F.when(F.col("side") == side, F.col("amount")).otherwise(0)).alias(name) for side, name in (("tender", "expected"), ("entry", "received"))]
-    return amounts.where("date is not null and type_id is not null and amount is not null").groupBy("date", "type_id").agg(*sides)
+def _by_day(store: Store) -> DataFrame:
+    """Money due and received per day and payment type, from all settled tenders and classified entries."""
+    due = store.read("settled_tender").select(F.col("payment_date").alias("date"), "type_id", F.col("payment_value").alias("expected"), F.lit(0).alias("received"))
+    paid = store.read("classified_entry").select("date", "type_id", F.lit(0).alias("expected"), F.col("value").alias("received"))
+    dated = due.unionByName(paid).where("date is not null and type_id is not null and expected is not null and received is not null")
+    return dated.groupBy("date", "type_id").agg(F.sum("expected").alias("expected"), F.sum("received").alias("received"))
 
 
 def _settle(t: CurrentTables, tenders: DataFrame) -> DataFrame:
@@ -140,10 +132,9 @@ def _classify(t: CurrentTables, entries: DataFrame) -> DataFrame:
     return R.classify_bank_entries(entries, t.bank_day, t.entry_rule)
 
 
-def add_up_days(store: Store, version: int = 0) -> None:
+def add_up_days(store: Store) -> None:
     """Add up the day totals anew from all settled tenders and classified entries."""
-    amounts = _amounts(store.read("settled_tender"), store.read("classified_entry"))
-    store.overwrite(DAY_TOTALS, _by_day(amounts).withColumn("log_version", F.lit(version).cast("long")))
+    store.overwrite(DAY_TOTALS, _by_day(store))
 
 
 def open_books(t: CurrentTables, *, finish: bool = True) -> None:
@@ -163,33 +154,48 @@ def open_books(t: CurrentTables, *, finish: bool = True) -> None:
 
 
 def refresh(t: CurrentTables, verified_on=None) -> DataFrame:
-    """Bring all derived rows of the logged tenders and entries up to date; returns how the day totals change.
+    """Bring all derived rows of what is logged up to date.
 
-    Old amounts are taken off the day totals and new ones added, so no other row of those days is read.
+    Returns the day totals that change: date, type_id, old_expected, new_expected, old_received, new_received.
     """
     ensure_checkpoint_dir(t.spark)
     store = t.store
-    version = store.version(CHANGE_LOG)
     log = store.read(CHANGE_LOG, T.StructType.fromDDL(CHANGE_SCHEMA)).distinct().checkpoint()
-    tenders, entries = (log.where(F.col("side") == side).select("id").distinct() for side in ("tender", "entry"))
-    settled, classified = _settle(t, _with(tenders)(t.tender_total)).checkpoint(), _classify(t, _with(entries)(t.bank_entry)).checkpoint()
-    changes = _by_day(_amounts(settled, classified).unionByName(log.withColumn("amount", -F.col("amount"))))
-    changes = changes.where("expected != 0 or received != 0").checkpoint()
-    store.edit("settled_tender", _with(tenders), _without(tenders), settled)
-    store.edit("classified_entry", _with(entries), _without(entries), classified)
-    totals = store.read(DAY_TOTALS)
-    if totals.where(F.col("log_version") == version).isEmpty():
-        added = totals.drop("log_version").unionByName(changes).groupBy("date", "type_id")
-        store.overwrite(DAY_TOTALS, added.agg(F.sum("expected").alias("expected"), F.sum("received").alias("received"), F.lit(version).cast("long").alias("log_version")))
+    shifts, tenders, entries = (
+        broadcast_if_small(log.where(F.col("table") == table).select("id")) for table in ("shift_report", "tender_total", "bank_entry"))
+    _refresh_settled(t, shifts, tenders, log.where("table = 'fee_rate'").select("type_id"))
+    if not entries.isEmpty():
+        store.edit("classified_entry", _with(entries), _without(entries), _classify(t, _with(entries)(t.bank_entry)))
+    sides = ("expected", "received")
+    old, new = (totals.select("date", "type_id", *[F.col(side).alias(f"{age}_{side}") for side in sides])
+                for age, totals in (("old", store.read(DAY_TOTALS)), ("new", _by_day(store).checkpoint())))
+    names = [f"{age}_{side}" for side in sides for age in ("old", "new")]
+    both = old.join(new, ["date", "type_id"], "full").fillna(0, names).select("date", "type_id", *names)
+    changes = both.where("old_expected != new_expected or old_received != new_received").checkpoint()
     _refresh_cells(store, changes, verified_on or dt.datetime.now().replace(microsecond=0))
+    store.overwrite(DAY_TOTALS, new.select("date", "type_id", *[F.col(f"new_{side}").alias(side) for side in sides]))
     store.overwrite(CHANGE_LOG, t.spark.createDataFrame([], CHANGE_SCHEMA))
     return changes
 
 
+def _refresh_settled(t: CurrentTables, shifts: DataFrame, tenders: DataFrame, types: DataFrame) -> None:
+    """Settle the given tenders and those of the given shifts again, and take the latest fee of the given types off the others."""
+    repriced = F.col("type_id").isin([row.type_id for row in collect_dimension(types, "list of changed fees")])
+    rate = latest_rate_column(F.col("type_id"), rate_rows(t.fee_rate))
+
+    def concerned(rows: DataFrame) -> DataFrame:
+        return _with(shifts, "report_id")(rows).unionByName(_with(tenders)(_without(shifts, "report_id")(rows)))
+
+    def change(rows: DataFrame) -> DataFrame:
+        others = _without(tenders)(_without(shifts, "report_id")(rows))
+        return others.withColumn("payment_value", F.when(repriced, net_value(F.col("value"), rate)).otherwise(F.col("payment_value")))
+
+    t.store.edit("settled_tender", lambda rows: concerned(rows).unionByName(rows.where(repriced)), change, _settle(t, concerned(t.tender_total)))
+
+
 def _refresh_cells(store: Store, changes: DataFrame, verified_on) -> None:
     """Give the stored verification cells of changed days and types their new amounts."""
-    now = store.read(DAY_TOTALS).join(changes.select("date", "type_id"), ["date", "type_id"], "left_semi")
-    now = now.select("date", "type_id", F.col("expected").alias("_expected"), F.col("received").alias("_received"))
+    now = F.broadcast(changes.select("date", "type_id", F.col("new_expected").alias("_expected"), F.col("new_received").alias("_received")))
     verified = F.col("_expected") == F.col("_received")
     cells: dict[str, dict[str, Column]] = {
         "reconciliation": {"expected": F.col("_expected"), "received": F.col("_received"), "difference": F.col("_received") - F.col("_expected"), "is_verified": verified},
@@ -212,17 +218,11 @@ def correct_books(spark: SparkSession, data_dir: str, corrections: Sequence[Corr
     store = store or Store.fresh(spark, "books")
     t = CurrentTables(store, data_dir)
     open_books(t)
-    before = store.read(DAY_TOTALS)
     for correction in corrections:
         correct(t, correction)
-    changed = refresh(t, verified_on).join(t.payment_type.select(F.col("id").alias("type_id")).distinct(), "type_id", "left_semi")
-    was = before.select("date", "type_id", F.col("expected").alias("old_expected"), F.col("received").alias("old_received"))
-    both = changed.join(was, ["date", "type_id"], "left").fillna(0, ["old_expected", "old_received"])
-    return both.select(
-        "date", "type_id",
-        "old_expected", (F.col("old_expected") + F.col("expected")).alias("new_expected"),
-        "old_received", (F.col("old_received") + F.col("received")).alias("new_received"),
-    )
+    types = t.payment_type.select(F.col("id").alias("type_id")).distinct()
+    return refresh(t, verified_on).join(types, "type_id", "left_semi").select(
+        "date", "type_id", "old_expected", "new_expected", "old_received", "new_received")
 
 
 def correct_one(t: CurrentTables, correction: Correction) -> None:
