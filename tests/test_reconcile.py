@@ -86,6 +86,17 @@ def test_unpaid_shifts_matches_brute_force(spark, data_root, folder):
     assert {(r.date, r.type_id, r.report_id): [r.expected, r.n_tenders] for r in got} == want
 
 
+def test_unpaid_tenders_are_not_gathered_by_date(spark, sf_small):
+    t = Tables(spark, sf_small)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        s = settle(t.tender_total, t.shift_report, t.tender_rule, t.fee_rate, t.bank_holiday)
+        plan = R.unpaid_shifts(s, classify_entries(t.bank_entry, t.entry_rule), t.bank_day)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin [report_id" in plan and "SortMergeJoin [date" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_late_settlements_match_brute_force(spark, data_root, folder):
     path = os.path.join(data_root, folder)
