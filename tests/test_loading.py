@@ -20,6 +20,18 @@ def _content(store, kind, table):
     return sorted(map(str, store.read(table).collect())), sorted(map(str, L.file_log(store, kind).collect()))
 
 
+def test_a_batch_without_new_files_writes_nothing(spark):
+    rules, rates, holidays, erules, _ = _dims(spark)
+    store = Store.fresh(spark, "nothing-new")
+    reports, statements = _files(spark, [("a", REPORT.encode())]), _files(spark, [("b", STATEMENT.encode())])
+    versions = []
+    for _ in range(2):
+        L.load_reports(reports, rules, rates, holidays, store)
+        L.load_statements(statements, erules, store)
+        versions.append([store.version(name) for name in ("report_row", "bank_row", L.FILE_LOG, L.ARCHIVE)])
+    assert versions[0] == versions[1]
+
+
 @pytest.mark.parametrize("kind", ["report", "bank"])
 def test_a_load_stopped_at_any_write_resumes_to_the_same_rows_and_log(spark, monkeypatch, kind):
     rules, rates, holidays, erules, _ = _dims(spark)
