@@ -7,6 +7,7 @@ import pytest
 
 from tests import brute
 from tests.test_settlement import _load
+from tillbank.operators.settlement import orphan_tenders
 from tillbank.plans import audit_jobs, books, query_jobs, settlement_jobs
 from tillbank.plans.store import CurrentTables, Store
 
@@ -108,6 +109,12 @@ def test_edits_hold_and_leave_other_files_alone(spark):
     assert store.version("t") == now and store.delete("t", "true").count() == 0
 
 
+def test_tables_are_packed_with_zstd_and_orphans_found_by_key(spark):
+    tenders = spark.createDataFrame([(1, 7), (2, 8), (3, None), (4, 8)], "id long, report_id long")
+    rows = Store.fresh(spark, "packed").overwrite("t", orphan_tenders(tenders, spark.range(7, 8)))
+    assert sorted(r.id for r in rows.collect()) == [2, 3, 4] and all(".zstd." in file for file in rows.inputFiles())
+
+
 def test_many_small_batches_become_few(spark, monkeypatch):
     monkeypatch.setattr("tillbank.plans.store.MERGED_BATCHES", 5)
     store = Store.fresh(spark, "merge-test")
